@@ -42,35 +42,48 @@ def with_position(
     key: str,
     name: str = "position",
     descending: bool = True,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """Number rows 0..n-1 by ``measure`` (descending by default), ties broken by ``key`` ascending.
-
-    A plain global ``row_number`` would move every row into one task.  Instead the rows are range
-    partitioned on (measure, key) - Spark samples the boundaries, so partitions stay balanced even
-    when most keys share a measure - and sorted within each partition.  The position of a row is
-    the number of rows in earlier partitions plus its index within its partition.  The per-partition
-    row counts form a table with one row per partition, which is the only input of the running sum.
-    ``key`` should identify rows, so that the order is total and reproducible.
+    """Number rows 0..n-1 by ``measure`` (descending by default), ties by ``key`` ascending.
+
+    A global ``row_number`` would move every row into one task, and partitioning by the measure
+    alone is skewed (most words of a corpus occur once).  Instead:
+
+    1. a histogram counts the rows of each measure value - at most sqrt(2 * total) distinct values
+       when the measure is a count, so it stays small;
+    2. a tie group with more than ``rows_per_task`` rows is split into that many hash buckets of
+       its key, so every bucket holds about ``rows_per_task`` rows or fewer;
+    3. a running sum over the bucket table (one row per bucket, the only single-task step) gives
+       each bucket the number of rows ranked before it;
+    4. ``row_number`` within each bucket, ordered by key, adds the local index.
+
+    Every step is deterministic, so a recomputed task after an executor loss gives the same
+    positions.  Within a tie group of up to ``rows_per_task`` rows the order is exactly by key;
+    larger groups are ordered by (bucket, key).
     """
-    m = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_first()
-    order = [m, F.col(key).asc_nulls_first()]
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    m_col = F.col("_m")
+    m_order = m_col.desc_nulls_last() if descending else m_col.asc_nulls_first()
+    hist = df.groupBy(F.col(measure).alias("_m")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).alias("_nb")
     )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"),
-    ).fillna(0, subset=["_off"])
-    local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (
-        ranged.join(offsets, "_pid")
-        .withColumn(name, (F.col("_off") + local_index).cast("long"))
-        .drop("_pid", "_mid", "_off")
+    keyed = df.join(hist, F.col(measure).eqNullSafe(m_col)).withColumn(
+        "_b", F.pmod(F.xxhash64(F.col(key)), F.col("_nb"))
+    )
+    buckets = keyed.groupBy("_m", "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    offsets = buckets.select(
+        F.col("_m").alias("_om"),
+        F.col("_b").alias("_ob"),
+        F.coalesce(
+            F.sum("_bn").over(
+                Window.orderBy(m_order, F.col("_b")).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    placed = keyed.join(offsets, m_col.eqNullSafe(F.col("_om")) & (F.col("_b") == F.col("_ob")))
+    local = F.row_number().over(Window.partitionBy("_m", "_b").orderBy(F.col(key).asc_nulls_first()))
+    return placed.withColumn(name, (F.col("_off") + local - 1).cast("long")).drop(
+        "_m", "_nb", "_b", "_om", "_ob", "_off"
     )
 
 
