@@ -87,6 +87,42 @@ def with_position(
     )
 
 
+def sorted_positions(df: DataFrame, order_by: list[Column], name: str = "ord") -> DataFrame:
+    """Number rows 0..n-1 in a total order over any columns (a full sort with its ordinals).
+
+    Spark range-partitions the rows on ``order_by`` (boundaries sampled from the data, so the
+    partitions stay balanced) and sorts each partition.  The sorted partitions are written once as
+    a reliable checkpoint in the shared checkpoint folder: the per-partition row counts and the
+    rows themselves then come from the same stored partitions, and a lost executor re-reads them
+    instead of recomputing a different sample.  A row's ordinal is the number of rows in earlier
+    partitions plus its index in its own partition.
+    """
+    from corpuslog.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        F.col("_pid").alias("_opid"),
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (
+        ranged.join(offsets, F.col("_pid") == F.col("_opid"))
+        .withColumn(name, (F.col("_off") + local_index).cast("long"))
+        .drop("_pid", "_mid", "_opid", "_off")
+    )
+
+
 def top_k(df: DataFrame, order_by: list[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows by ``order_by`` (all rows if ``k`` is None).
 
