@@ -48,14 +48,37 @@ def rows(pdf: pd.DataFrame, digits: int = 9) -> list[tuple]:
     return [tuple(_norm(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
 
 
-def assert_same(spark_df, expected: pd.DataFrame, digits: int = 9, ordered: bool = False):
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _sort_key(row):
+    return tuple((v is None, f"{v:.5g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, digits: int = 12, ordered: bool = False):
+    """Rows of a Spark DataFrame equal those of a pandas frame, as a multiset (or in order).
+
+    Floats compare with a relative tolerance of 1e-7, since sums may run in another order.
+    """
     got_pdf = spark_df.toPandas()
     assert list(got_pdf.columns) == list(expected.columns), (list(got_pdf.columns), list(expected.columns))
     got, want = rows(got_pdf, digits), rows(expected, digits)
-    if ordered:
-        assert got == want
-        return
-    gc, wc = Counter(got), Counter(want)
-    missing = list((wc - gc).elements())[:5]
-    extra = list((gc - wc).elements())[:5]
-    assert not missing and not extra, f"missing={missing} extra={extra} got={len(got)} want={len(want)}"
+    assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
+    if not ordered:
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    if bad and not ordered:
+        gc, wc = Counter(got), Counter(want)
+        missing = list((wc - gc).elements())
+        extra = list((gc - wc).elements())
+        bad = [(g, w) for g, w in zip(sorted(extra, key=_sort_key), sorted(missing, key=_sort_key)) if not _close(g, w)]
+    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
