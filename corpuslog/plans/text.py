@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.functions import text as T
 from corpuslog.operators import relational as R
+from corpuslog.operators import sketches as K
 from corpuslog.sources.files import read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -133,6 +134,31 @@ def tfidf_by_work(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_size(lines: DataFrame, stop_words: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct surviving words per work, plus one row (work_id null) for all works.
+
+    One HyperLogLog sketch per work (relative standard error about 1.04 / sqrt(2^lg_k), 0.8% at
+    the default), and the overall count from the union of those sketches, so the tokens are
+    aggregated once.
+    """
+    per_work = term_tokens(lines, stop_words, keep=("work_id",)).groupBy("work_id").agg(
+        F.hll_sketch_agg("word", lg_k).alias("_sketch")
+    )
+    overall = per_work.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(
+        F.lit(None).cast("long").alias("work_id"), "_sketch"
+    )
+    return per_work.unionByName(overall).select(
+        "work_id", F.hll_sketch_estimate("_sketch").cast("long").alias("distinct_words")
+    )
+
+
+def word_heavy_hitters(
+    lines: DataFrame, stop_words: DataFrame, fraction: float = 0.005, error: float = 0.001
+) -> DataFrame:
+    """Words holding at least ``fraction`` of all surviving tokens, from a bounded-memory sketch."""
+    return K.heavy_hitters(term_tokens(lines, stop_words), "word", fraction, error)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the tables of a data folder
 
@@ -171,6 +197,16 @@ def tfidf_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf_by_work(*_plays(spark, folder))
 
 
+def vocabulary_size_approx_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct words per work and overall."""
+    return vocabulary_size(*_plays(spark, folder))
+
+
+def word_heavy_hitters_approx_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Words with at least 0.5% of all surviving tokens."""
+    return word_heavy_hitters(*_plays(spark, folder))
+
+
 def normalize_text_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each play line lower-cased with '.,:;' turned into spaces."""
     lines = read_table(spark, folder, "play_lines")
