@@ -27,16 +27,20 @@ from corpuslog.sources.files import read_table
 # Tokenisers
 
 
+def word_count_line_words(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The words of every non-empty line under the word count rules, as an array ``words``."""
+    lowered = lines.select(*keep, F.lower("value").alias("_low")).where(F.col("_low") != "")
+    with_list = T.with_stop_list(lowered, stop_words)
+    folded = with_list.select(*keep, T.remove_padded_words(F.col("_low"), F.col("_stop_list")).alias("_f"))
+    return folded.select(*keep, T.split_spaces_dropping_trailing(T.punctuation_to_space(F.col("_f"))).alias("words"))
+
+
 def word_count_words(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of every non-empty line under the word count rules (column ``word``).
 
     ``keep`` names input columns carried next to each word.
     """
-    lowered = lines.select(*keep, F.lower("value").alias("_low")).where(F.col("_low") != "")
-    with_list = T.with_stop_list(lowered, stop_words)
-    folded = with_list.select(*keep, T.remove_padded_words(F.col("_low"), F.col("_stop_list")).alias("_f"))
-    pieces = T.split_spaces_dropping_trailing(T.punctuation_to_space(F.col("_f")))
-    return folded.select(*keep, F.explode(pieces).alias("word"))
+    return word_count_line_words(lines, stop_words, keep).select(*keep, F.explode("words").alias("word"))
 
 
 def term_tokens(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -285,6 +289,11 @@ WITH {_DUCK_WORDS}
 SELECT word, count(*) AS count FROM words GROUP BY word ORDER BY count DESC, word LIMIT 100
 """
 
+WORD_COUNT_ALL_SQL = f"""
+WITH {_DUCK_WORDS}
+SELECT word, count(*) AS count FROM words GROUP BY word
+"""
+
 WORD_SEARCH_SQL = f"""
 WITH {_DUCK_WORDS}
 SELECT word, count(*) AS count FROM words

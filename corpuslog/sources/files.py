@@ -51,6 +51,23 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> Da
     )
 
 
+def read_csv_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headerless CSV files written by ``write_csv``, with a given schema.
+
+    Quoted fields may span lines (a value holding a carriage return), spaces are kept, and a quoted
+    empty field reads as '' while an empty unquoted one reads as null.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or a folder of Parquet shards as one table."""
     return spark.read.parquet(path)
@@ -120,14 +137,7 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     The report is a single small file read as one split, so the order of
     ``monotonically_increasing_id`` is the order of its lines.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    df = read_csv_rows(spark, path, schema)
     ordered = df.withColumn("_row", F.monotonically_increasing_id())
     return ordered.select(
         F.row_number().over(_single_window("_row")).cast("int").alias("line_no"),
