@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 PUNCTUATION = (".", ",", ":", ";")
 
 # Largest stop list the per-line fold accepts; each entry costs one pass over every line.
-MAX_STOP_WORDS = 10_000
+MAX_STOP_WORDS = 1_000
 
 
 def punctuation_to_space(col: Column, marks: str = "".join(PUNCTUATION)) -> Column:
@@ -40,39 +40,29 @@ def normalize_text(col: Column, case: str = "lower", punctuation: str = "space")
     return cased
 
 
-def stop_list(stop_words: DataFrame, word: str = "word", pos: str = "list_pos") -> Column:
-    """The stop list as one array value, in list order, computed once as a scalar subquery.
+def stop_list(stop_words: DataFrame, word: str = "word", pos: str = "list_pos") -> list[str]:
+    """The stop list in list order, as a Python list to build the fold expression from.
 
-    The list is a small parameter table; its size is checked when the subquery runs and a list
-    longer than ``MAX_STOP_WORDS`` fails the job instead of being broadcast.
+    The list is a small parameter table.  At most ``MAX_STOP_WORDS + 1`` rows are ever read, and
+    a longer list fails the job instead of growing the expression.
     """
-    ordered = F.transform(
-        F.sort_array(F.collect_list(F.struct(F.col(pos).alias("p"), F.col(word).alias("w")))),
-        lambda s: s["w"],
-    )
-    checked = F.when(F.count(F.lit(1)) <= MAX_STOP_WORDS, ordered).otherwise(
-        F.raise_error(F.lit(f"stop list longer than {MAX_STOP_WORDS} words"))
-    )
-    return stop_words.select(checked.alias("stop_list")).scalar()
+    rows = stop_words.where(F.col(word).isNotNull()).orderBy(pos).select(word).limit(MAX_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"stop list longer than {MAX_STOP_WORDS} words")
+    return [r[0] for r in rows]
 
 
-def remove_padded_words(col: Column, words: Column) -> Column:
+def remove_padded_words(col: Column, words: list[str]) -> Column:
     """For each word in list order, replace every ' word ' (space on both sides) by one space.
 
     Replacement is case-sensitive and non-overlapping from left to right, so 'x the the y'
-    keeps one 'the', and words at the line edge or next to punctuation stay.  ``words`` must be an
-    array column (see ``with_stop_list``), not a subquery.
+    keeps one 'the', and words at the line edge or next to punctuation stay.  The fold is a chain
+    of ``replace`` calls on literals, compiled into the stage's generated code.
     """
-    return F.aggregate(
-        words,
-        col,
-        lambda acc, w: F.replace(acc, F.concat(F.lit(" "), w, F.lit(" ")), F.lit(" ")),
-    )
-
-
-def with_stop_list(df: DataFrame, stop_words: DataFrame, name: str = "_stop_list") -> DataFrame:
-    """Attach the stop list to every row as an array column computed once by the planner."""
-    return df.withColumn(name, stop_list(stop_words))
+    out = col
+    for w in words:
+        out = F.replace(out, F.lit(f" {w} "), F.lit(" "))
+    return out
 
 
 def split_spaces(col: Column) -> Column:
@@ -84,9 +74,11 @@ def split_spaces_dropping_trailing(col: Column) -> Column:
     """Split on single spaces, dropping empty pieces at the end and keeping inner ones as ''.
 
     This is the classic JVM ``String.split`` rule: a text made only of spaces gives no piece.
+    Trailing spaces are trimmed, then each piece is matched where it starts: at the beginning of a
+    non-empty text or right after a space.  One compiled regular expression, with no conditional
+    around it (a conditional array under ``explode`` costs several times more).
     """
-    stripped = F.rtrim(col)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))
+    return F.regexp_extract_all(F.rtrim(col), F.lit(r"(?:(?<=\A)(?!\z)|(?<= ))[^ ]*"), 0)
 
 
 def is_blank(col: Column) -> Column:

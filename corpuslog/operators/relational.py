@@ -11,6 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the session has task slots.
+
+    A single large Parquet row group or an unsplittable file is scanned by one task; before
+    CPU-heavy per-row work (regular expressions, XML parsing, text folds) the rows are dealt out
+    round-robin over all slots.  Inputs that already have enough partitions - any table of cluster
+    size - are returned unchanged, so this never adds a shuffle at scale.  Streams pass through.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Rows per single or composite key; null is a group of its own (partial + final aggregate)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

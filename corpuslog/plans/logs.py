@@ -36,7 +36,9 @@ def parse_logs(lines: DataFrame, keep: tuple[str, ...] = (), keys: tuple[str, ..
     Junk lines stay as rows with null attributes.  A pure projection: no shuffle.
     """
     value = F.col("value")
-    return lines.select(*keep, *E.attributes(E.payload(value), keys), E.timestamp_text(value).alias("timestamp"))
+    return R.spread(lines).select(
+        *keep, *E.attributes(E.payload(value), keys), E.timestamp_text(value).alias("timestamp")
+    )
 
 
 def top_correlation_ids(parsed: DataFrame, k: int | None = 1000) -> DataFrame:
@@ -63,7 +65,7 @@ def timed_records(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """
     value = F.col("value")
     ts_text = E.timestamp_text(value)
-    parsed = lines.select(
+    parsed = R.spread(lines).select(
         "line_id", *E.attributes(E.payload(value), keys), ts_text.alias("ts_text"),
         E.event_time(ts_text).alias("event_time"),
     ).where(F.col("event_time").isNotNull())

@@ -27,20 +27,28 @@ from corpuslog.sources.files import read_table
 # Tokenisers
 
 
+def _lowered_and_pieces(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...]):
+    words = T.stop_list(stop_words)
+    lowered = R.spread(lines).select(*keep, F.lower("value").alias("_low")).where(F.col("_low") != "")
+    folded = T.punctuation_to_space(T.remove_padded_words(F.col("_low"), words))
+    return lowered, T.split_spaces_dropping_trailing(folded)
+
+
 def word_count_line_words(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The words of every non-empty line under the word count rules, as an array ``words``."""
-    lowered = lines.select(*keep, F.lower("value").alias("_low")).where(F.col("_low") != "")
-    with_list = T.with_stop_list(lowered, stop_words)
-    folded = with_list.select(*keep, T.remove_padded_words(F.col("_low"), F.col("_stop_list")).alias("_f"))
-    return folded.select(*keep, T.split_spaces_dropping_trailing(T.punctuation_to_space(F.col("_f"))).alias("words"))
+    lowered, pieces = _lowered_and_pieces(lines, stop_words, keep)
+    return lowered.select(*keep, pieces.alias("words"))
 
 
 def word_count_words(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of every non-empty line under the word count rules (column ``word``).
 
-    ``keep`` names input columns carried next to each word.
+    ``keep`` names input columns carried next to each word.  The generator wraps the split
+    expression itself rather than a projected array column, which lets Spark fuse the fold, the
+    split and the explode into one compiled stage.
     """
-    return word_count_line_words(lines, stop_words, keep).select(*keep, F.explode("words").alias("word"))
+    lowered, pieces = _lowered_and_pieces(lines, stop_words, keep)
+    return lowered.select(*keep, F.explode(pieces).alias("word"))
 
 
 def term_tokens(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,7 +59,7 @@ def term_tokens(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] =
     words leave through an anti join with the upper-cased list.
     """
     cleaned = T.delete_punctuation(F.upper("value"))
-    tokens = lines.select(*keep, F.explode(T.split_spaces(cleaned)).alias("word"))
+    tokens = R.spread(lines).select(*keep, F.explode(T.split_spaces(cleaned)).alias("word"))
     trimmed = F.trim("word")
     tokens = tokens.where((trimmed != "") & ~trimmed.isin(*T.PUNCTUATION))
     stop = stop_words.select(F.upper("word").alias("stop"))
@@ -220,8 +228,8 @@ def normalize_text_query(spark: SparkSession, folder: str) -> DataFrame:
 def remove_stop_words_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each play line with its space-padded stop words removed."""
     lines, stop_words = _plays(spark, folder)
-    with_list = T.with_stop_list(lines.select("line_id", "value"), stop_words)
-    return with_list.select("line_id", T.remove_padded_words(F.col("value"), F.col("_stop_list")).alias("text"))
+    words = T.stop_list(stop_words)
+    return R.spread(lines).select("line_id", T.remove_padded_words(F.col("value"), words).alias("text"))
 
 
 def explode_tokens_query(spark: SparkSession, folder: str) -> DataFrame:

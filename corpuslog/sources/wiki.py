@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslog.operators.relational import spread
+
 PAGE_SCHEMA = (
     "title string, ns string, id string, "
     "revision struct<id: string, timestamp: string, text: string>, "
@@ -33,7 +35,7 @@ def parse_page(page_xml: Column) -> Column:
 
 def pages(elements: DataFrame, xml_col: str = "page_xml", keep: tuple[str, ...] = ("page_offset",)) -> DataFrame:
     """One row per page element: ``keep`` columns, title, ns, id, revision, _corrupt_record."""
-    parsed = elements.select(*keep, parse_page(F.col(xml_col)).alias("_p"))
+    parsed = spread(elements).select(*keep, parse_page(F.col(xml_col)).alias("_p"))
     return parsed.select(*keep, "_p.title", "_p.ns", "_p.id", "_p.revision", "_p._corrupt_record")
 
 
