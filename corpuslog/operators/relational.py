@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslog.session import materialize
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than the session has task slots.
@@ -42,12 +44,15 @@ def total_of(df: DataFrame, col: str) -> Column:
     return df.agg(F.sum(col)).scalar()
 
 
-def share_of_total(counts: DataFrame, col: str, name: str = "share") -> DataFrame:
+def share_of_total(counts: DataFrame, col: str, name: str = "share", stored: bool = False) -> DataFrame:
     """Each value of ``col`` divided by the sum of the column, as a double.
 
     The sum is computed once (a distributed aggregate returning one number) and applied as a
-    literal, so no single partition ever sees all rows.
+    literal, so no single partition ever sees all rows.  The input is read twice (for the sum and
+    for the rows), so it is first stored as a checkpoint unless ``stored`` says it already is.
     """
+    if not stored:
+        counts = materialize(counts)
     total = total_of(counts, col)
     return counts.withColumn(name, F.try_divide(F.col(col).cast("double"), total.cast("double")))
 
@@ -59,6 +64,7 @@ def with_position(
     name: str = "position",
     descending: bool = True,
     rows_per_task: int = 1_000_000,
+    stored: bool = False,
 ) -> DataFrame:
     """Number rows 0..n-1 by ``measure`` (descending by default), ties by ``key`` ascending.
 
@@ -75,8 +81,11 @@ def with_position(
 
     Every step is deterministic, so a recomputed task after an executor loss gives the same
     positions.  Within a tie group of up to ``rows_per_task`` rows the order is exactly by key;
-    larger groups are ordered by (bucket, key).
+    larger groups are ordered by (bucket, key).  The input is read three times, so it is first
+    stored as a checkpoint unless ``stored`` says it already is.
     """
+    if not stored:
+        df = materialize(df)
     m_col = F.col("_m")
     m_order = m_col.desc_nulls_last() if descending else m_col.asc_nulls_first()
     hist = df.groupBy(F.col(measure).alias("_m")).agg(
@@ -158,19 +167,26 @@ def ranked(df: DataFrame, order_by: list[Column], k: int, name: str = "rank") ->
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
-def extreme_rows(
-    df: DataFrame, measure: Column, tie_break: list[Column] | None = None, label: str = "label"
-) -> DataFrame:
+def extreme_rows(df: DataFrame, measure: Column, label: str = "label") -> DataFrame:
     """The whole row with the lowest and the whole row with the highest non-null ``measure``.
 
-    Two top-1 selections (each a per-task reduction) labelled 'lowest' and 'highest'.  Rows whose
-    measure is null are skipped; with no such row the result is empty.
+    One aggregation pass: ``min_by``/``max_by`` keep, per task, the row holding the smallest and
+    the largest measure seen so far, and the partial results merge in the shuffle.  Rows whose
+    measure is null are skipped; with no such row the result is empty.  Which of tied rows is
+    returned is not fixed.
     """
-    tie_break = tie_break or []
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     valued = df.where(measure.isNotNull())
-    low = valued.orderBy(measure.asc(), *tie_break).limit(1).withColumn(label, F.lit("lowest"))
-    high = valued.orderBy(measure.desc(), *tie_break).limit(1).withColumn(label, F.lit("highest"))
-    return low.unionByName(high)
+    both = valued.agg(F.min_by(row, measure).alias("lowest"), F.max_by(row, measure).alias("highest"))
+    stacked = both.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("lowest").alias("_label"), F.col("lowest").alias("_row")),
+                F.struct(F.lit("highest").alias("_label"), F.col("highest").alias("_row")),
+            )
+        ).alias("_e")
+    ).where(F.col("_e._row").isNotNull())
+    return stacked.select(F.col("_e._label").alias(label), *[F.col(f"_e._row.`{c}`") for c in df.columns])
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def with_pib_value(rows: DataFrame) -> DataFrame:
 def extreme_rows(rows: DataFrame) -> DataFrame:
     """The whole rows (without geom) with the lowest and highest numeric pib, labelled."""
     valued = with_pib_value(rows.drop("geom"))
-    out = R.extreme_rows(valued, F.col("pib_value"), [F.asc("id")])
+    out = R.extreme_rows(valued, F.col("pib_value"))
     return out.select("label", *[c for c in INDICATOR_COLUMNS if c != "geom"])
 
 
@@ -59,19 +59,30 @@ def indicator_report(rows: DataFrame, class_value: str = "3", k: int = 10) -> Da
     Sections: 'lowest' and 'highest' pib rows, 'valor_mean' (the mean of the sixth column, id
     null) and 'class_top' (rank 1..k of class ``class_value`` by descending pib).
     """
-    valued = with_pib_value(rows)
-    extremes = R.extreme_rows(valued, F.col("pib_value"), [F.asc("id")], label="section").select(
-        "section", F.lit(1).alias("rank"), "id", F.col("pib_value").alias("value")
-    )
-    mean = column_mean(rows).select(
-        F.lit("valor_mean").alias("section"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("id"),
-        F.col("mean").alias("value"),
+    valued = with_pib_value(rows).withColumn("_valor", decimal_value(F.col(f"`{rows.columns[MEAN_ORDINAL]}`")))
+    # Lowest, highest and the mean in one aggregation pass over the rows.
+    pair = F.struct("id", "pib_value")
+    has_pib = F.col("pib_value").isNotNull()
+    summary = valued.agg(
+        F.min_by(F.when(has_pib, pair), F.when(has_pib, F.col("pib_value"))).alias("lowest"),
+        F.max_by(F.when(has_pib, pair), F.when(has_pib, F.col("pib_value"))).alias("highest"),
+        F.avg("_valor").alias("mean"),
     )
+    sections = summary.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("lowest").alias("section"), F.col("lowest.id").alias("id"), F.col("lowest.pib_value").alias("value"), F.col("lowest").isNotNull().alias("keep")),
+                F.struct(F.lit("highest").alias("section"), F.col("highest.id").alias("id"), F.col("highest.pib_value").alias("value"), F.col("highest").isNotNull().alias("keep")),
+                F.struct(F.lit("valor_mean").alias("section"), F.lit(None).cast("string").alias("id"), F.col("mean").alias("value"), F.lit(True).alias("keep")),
+            )
+        ).alias("_s")
+    ).where("_s.keep")
+    head = sections.select("_s.section", F.lit(1).alias("rank"), "_s.id", "_s.value")
     in_class = R.filter_equals(valued, "classe", class_value)
     top = R.ranked(in_class, [F.desc_nulls_last("pib_value"), F.asc("id")], k).select(
         F.lit("class_top").alias("section"), "rank", "id", F.col("pib_value").alias("value")
     )
-    return extremes.unionByName(mean).unionByName(top).withColumn("rank", F.col("rank").cast("int"))
+    return head.unionByName(top).withColumn("rank", F.col("rank").cast("int"))
 
 
 def pib_stats_by_class(rows: DataFrame) -> DataFrame:

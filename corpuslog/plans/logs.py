@@ -10,7 +10,7 @@ the shuffle never carries whole lines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions import edn as E
@@ -96,15 +96,9 @@ def status_by_endpoint(lines: DataFrame) -> DataFrame:
     """Responses per (method, path, status) with each status's share of its endpoint."""
     parsed = distinct_lines(parse_logs(lines, keep=("line_id",), keys=("path", "method", "status")))
     counts = R.count_by(parsed.where(F.col("status").isNotNull()), "method", "path", "status")
-    totals = counts.groupBy(F.col("method").alias("_m"), F.col("path").alias("_p")).agg(
-        F.sum("count").alias("_total")
-    )
-    joined = counts.join(
-        totals, F.col("method").eqNullSafe(F.col("_m")) & F.col("path").eqNullSafe(F.col("_p"))
-    )
-    return joined.select(
-        "method", "path", "status", "count", (F.col("count") / F.col("_total")).alias("share")
-    )
+    # One row per (endpoint, status) after the aggregation, so each window partition is small.
+    total = F.sum("count").over(Window.partitionBy("method", "path"))
+    return counts.select("method", "path", "status", "count", (F.col("count") / total).alias("share"))
 
 
 def hourly_counts(lines: DataFrame) -> DataFrame:

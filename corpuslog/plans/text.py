@@ -15,12 +15,13 @@ tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions import text as T
 from corpuslog.operators import relational as R
 from corpuslog.operators import sketches as K
+from corpuslog.session import materialize
 from corpuslog.sources.files import read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -106,34 +107,34 @@ def term_frequency(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Ranked vocabulary: position, word, count and frequency = count / surviving tokens.
 
     Positions run 0..n-1 by descending count, ties by word.  Frequencies sum to 1; empty input
-    gives no rows.
+    gives no rows.  The count table is stored once, so the corpus is tokenised in a single pass
+    although the total, the position histogram and the rows all read the counts.
     """
-    counts = R.count_by(term_tokens(lines, stop_words), "word")
-    with_share = R.share_of_total(counts, "count", name="frequency")
-    positioned = R.with_position(with_share, "count", "word")
+    counts = materialize(R.count_by(term_tokens(lines, stop_words), "word"))
+    with_share = R.share_of_total(counts, "count", name="frequency", stored=True)
+    positioned = R.with_position(with_share, "count", "word", stored=True)
     return positioned.select("position", "word", "count", "frequency")
 
 
 def term_frequency_by_work(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Term frequency within each work: work_id, word, count, frequency (per-work shares sum to 1).
 
-    The per-work totals come from a second aggregate of the (already small) count table and meet
-    it in a join on work_id, so no window spans a whole work.
+    The per-work total is a window sum over the count table - one row per (work, word), already
+    reduced by the aggregation - so the corpus is read once.
     """
     counts = R.count_by(term_tokens(lines, stop_words, keep=("work_id",)), "work_id", "word")
-    totals = counts.groupBy("work_id").agg(F.sum("count").alias("_total"))
-    return counts.join(totals, "work_id").select(
-        "work_id", "word", "count", (F.col("count") / F.col("_total")).alias("frequency")
-    )
+    total = F.sum("count").over(Window.partitionBy("work_id"))
+    return counts.select("work_id", "word", "count", (F.col("count") / total).alias("frequency"))
 
 
 def tfidf_by_work(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """TF-IDF with works as documents: tf = per-work frequency, idf = ln(D / df).
 
     D is the number of works with at least one surviving token (a scalar subquery); df(w) is the
-    number of such works holding w.
+    number of such works holding w.  The per-work frequency table is stored once and feeds D, df
+    and the rows, so the corpus is tokenised in a single pass.
     """
-    tf = term_frequency_by_work(lines, stop_words)
+    tf = materialize(term_frequency_by_work(lines, stop_words))
     n_docs = tf.agg(F.countDistinct("work_id")).scalar()
     df_w = tf.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     idf = df_w.select("word", F.ln(n_docs.cast("double") / F.col("_df")).alias("idf"))
@@ -151,10 +152,13 @@ def vocabulary_size(lines: DataFrame, stop_words: DataFrame, lg_k: int = 14) ->
 
     One HyperLogLog sketch per work (relative standard error about 1.04 / sqrt(2^lg_k), 0.8% at
     the default), and the overall count from the union of those sketches, so the tokens are
-    aggregated once.
+    aggregated once.  The per-work sketches (one small row per work) are stored before both
+    outputs read them.
     """
-    per_work = term_tokens(lines, stop_words, keep=("work_id",)).groupBy("work_id").agg(
-        F.hll_sketch_agg("word", lg_k).alias("_sketch")
+    per_work = materialize(
+        term_tokens(lines, stop_words, keep=("work_id",)).groupBy("work_id").agg(
+            F.hll_sketch_agg("word", lg_k).alias("_sketch")
+        )
     )
     overall = per_work.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(
         F.lit(None).cast("long").alias("work_id"), "_sketch"

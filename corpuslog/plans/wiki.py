@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.functions import wikitext as W
 from corpuslog.operators import graph as G
-from corpuslog.session import work_path
+from corpuslog.session import materialize, work_path
 from corpuslog.sources import wiki as X
 from corpuslog.sources.files import read_parquet, read_table
 
@@ -98,14 +98,18 @@ def link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (distinct titles of well-formed, non-redirect namespace-0 pages) and distinct edges.
 
     An edge joins a node to every other node it links as [[X]] or [[X|label]] in any copy of it.
+    The pages are parsed once: titles with their link lists are stored before nodes and edges
+    are derived from them.
     """
-    content = well_formed(pages).where(
-        (F.col("ns") == "0") & F.col("title").isNotNull() & ~W.is_redirect(F.col("revision.text"))
+    content = materialize(
+        well_formed(pages)
+        .where((F.col("ns") == "0") & F.col("title").isNotNull() & ~W.is_redirect(F.col("revision.text")))
+        .select("title", W.link_targets(F.col("revision.text")).alias("links"))
     )
     nodes = content.select(F.col("title").alias("node")).distinct()
-    raw = content.select(
-        F.col("title").alias("src"), F.explode(W.link_targets(F.col("revision.text"))).alias("dst")
-    ).where(F.col("src") != F.col("dst")).distinct()
+    raw = content.select(F.col("title").alias("src"), F.explode("links").alias("dst")).where(
+        F.col("src") != F.col("dst")
+    ).distinct()
     edges = raw.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi").select("src", "dst")
     return nodes, edges
 

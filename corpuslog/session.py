@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -24,6 +24,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once as a reliable checkpoint in the shared checkpoint folder and read it back.
+
+    For an intermediate table that a job reads several times (a count table feeding a total, a
+    histogram and the final join): the expensive input behind it is then scanned once, whatever
+    the optimizer can or cannot reuse, and a lost executor re-reads the stored table.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one run of job ``name``."""
     return f"{checkpoint_dir(spark)}/corpuslog-work/{name}-{uuid.uuid4().hex}"
