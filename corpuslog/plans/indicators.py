@@ -247,13 +247,6 @@ SELECT id, uf, ano, pib_value, CAST(rank() OVER (PARTITION BY uf, ano ORDER BY p
 FROM v
 """
 
-READ_INDICATOR_CSV_SQL = """
-SELECT nullif(id, '') AS id, nullif(nome, '') AS nome, nullif(descricao, '') AS descricao,
-       nullif(classe, '') AS classe, nullif(pib, '') AS pib, nullif(valor, '') AS valor,
-       nullif(geom, '') AS geom, nullif(ano, '') AS ano, nullif(uf, '') AS uf
-FROM indicator_rows
-"""
-
 INDICATOR_DEDUP_SQL = f"SELECT * FROM {_UNIQ}"
 
 DROP_COLUMNS_SQL = "SELECT id, nome, classe, pib, valor, ano, uf FROM indicator_rows"

@@ -438,8 +438,6 @@ WITH {_DUCK_PARSED}
 SELECT line_id, {", ".join(c for _, c in _DUCK_KEYS)}, ts AS timestamp FROM parsed
 """
 
-READ_PARQUET_SQL = "SELECT line_id, file_name, received_at, value FROM log_lines"
-
 SPLIT_FIELD_SQL = f"SELECT line_id, {_DUCK_PAYLOAD} AS payload FROM log_lines"
 
 EXTRACT_ATTRIBUTES_SQL = f"""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from corpuslog.functions import text as T
 from corpuslog.operators import relational as R
 from corpuslog.operators import sketches as K
-from corpuslog.session import materialize
+from corpuslog.session import materialize, work_path
+from corpuslog.sources import files as io
 from corpuslog.sources.files import read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -199,8 +200,14 @@ def line_frequency_top_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_frequency_ranking_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranked vocabulary of all play lines."""
-    return term_frequency(*_plays(spark, folder))
+    """The ranked vocabulary of all play lines, also written as 10 headerless CSV files.
+
+    The files go to a fresh folder of this run under the checkpoint folder; the returned rows are
+    the ranked table itself.
+    """
+    ranked = term_frequency(*_plays(spark, folder))
+    io.write_csv(ranked, work_path(spark, "ranked-vocabulary"), shards=10, mode="error")
+    return ranked
 
 
 def term_frequency_by_work_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,3 +37,8 @@ CASES = [
 def test_logs_match_duckdb(spark, request, folder_fixture, name, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(query(spark, folder), duck(sql, folder))
+
+
+def test_parse_with_line_id_matches_duckdb(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    assert_same(logs.parse_logs(lines, keep=("line_id",)), duck(logs.LOG_EXTRACTION_WITH_ID_SQL, sf001))

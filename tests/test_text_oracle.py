@@ -30,3 +30,10 @@ CASES = [
 def test_text_matches_duckdb(spark, request, folder_fixture, name, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(query(spark, folder), duck(sql, folder))
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_all_word_counts_match_duckdb(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    lines, stop = spark.read.parquet(f"{folder}/play_lines.parquet"), spark.read.parquet(f"{folder}/stop_words.parquet")
+    assert_same(text.word_counts(lines, stop), duck(text.WORD_COUNT_ALL_SQL, folder))

@@ -140,3 +140,16 @@ def test_current_pages_merge_keeps_newest_revision(spark, dump):
             best[p["id"]] = (rev, p["title"])
     got = {r.page_id: (r.revision_id, r.title) for r in wiki.current_pages_merge_query(spark, folder).collect()}
     assert got == best
+
+
+def test_infobox_type_counts(spark, dump):
+    import re
+
+    folder, parsed = dump
+    want = Counter()
+    for _, p in parsed:
+        box = ref.infobox(p["text"]) if ref.is_article(p) else None
+        if box is not None:
+            want[re.match(r"(?s)\{\{Infobox(.*?)(\||\n|\}\}|$)", box).group(1).strip()] += 1
+    got = {r.infobox_type: r.pages for r in wiki.infobox_type_counts_query(spark, folder).collect()}
+    assert got == dict(want)
