@@ -209,7 +209,7 @@ def sort_rows_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in DuckDB SQL
 
 _DUCK_NUM = (
     "CASE WHEN regexp_matches(trim({c}, ' '), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "

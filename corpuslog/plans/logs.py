@@ -391,7 +391,7 @@ def partition_profile_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).  DuckDB's regexp_extract uses RE2, which has the same greedy and
+# The same results stated in DuckDB SQL.  DuckDB's regexp_extract uses RE2, which has the same greedy and
 # character-class behaviour as the JVM patterns used here.
 
 _DUCK_KEYS = [("log", "log"), ("line", "line"), ("cid", "cid"), ("ip", "ip"), ("topic", "topic"),

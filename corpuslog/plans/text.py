@@ -286,7 +286,7 @@ def union_all_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).  DuckDB's case mapping differs from the JVM's for a few letters
+# The same results stated in DuckDB SQL.  DuckDB's case mapping differs from the JVM's for a few letters
 # ('ß' and the 'ﬁ' ligature upper-case to 'SS' and 'FI' in Spark, 'İ' lower-cases to 'i' plus a
 # combining dot), so the statements spell those out before calling upper/lower.
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corpuslog.plans import wiki
-from tests import wiki_reference as ref
+from tests import wiki_bruteforce as ref
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
