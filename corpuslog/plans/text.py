@@ -148,6 +148,18 @@ def tfidf_by_work(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def top_words_by_work(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent surviving words of each work (term frequency rules), ranked 1..k.
+
+    Ties within a work are ordered by word.  The window runs over the count table, one partition
+    per work holding that work's vocabulary, never its tokens.
+    """
+    counts = R.count_by(term_tokens(lines, stop_words, keep=("work_id",)), "work_id", "word")
+    w = Window.partitionBy("work_id").orderBy(F.desc("count"), F.asc("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("work_id", "rank", "word", "count")
+
+
 def vocabulary_size(lines: DataFrame, stop_words: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct surviving words per work, plus one row (work_id null) for all works.
 
@@ -220,6 +232,11 @@ def tfidf_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf_by_work(*_plays(spark, folder))
 
 
+def top_words_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent words of each work."""
+    return top_words_by_work(*_plays(spark, folder), k=10)
+
+
 def vocabulary_size_approx_query(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct words per work and overall."""
     return vocabulary_size(*_plays(spark, folder))
@@ -363,6 +380,14 @@ SELECT tf.work_id, tf.word, tf.tf, ln(d.n / df.df) AS idf, tf.tf * ln(d.n / df.d
 FROM tf JOIN df USING (word), d
 """
 
+TOP_WORDS_BY_WORK_SQL = f"""
+WITH {_DUCK_TERMS},
+  counts AS (SELECT work_id, word, count(*) AS count FROM kept GROUP BY work_id, word),
+  ranked AS (SELECT work_id, CAST(row_number() OVER (PARTITION BY work_id ORDER BY count DESC, word) AS INTEGER) AS rank,
+                    word, count FROM counts)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
 NORMALIZE_TEXT_SQL = f"""
 SELECT line_id, translate({_DUCK_LOWER}, '.,:;', '    ') AS text FROM play_lines
 """

@@ -14,6 +14,7 @@ CASES = [
     ("term_frequency_ranking", text.term_frequency_ranking_query, text.TERM_FREQUENCY_RANKING_SQL),
     ("term_frequency_by_work", text.term_frequency_by_work_query, text.TERM_FREQUENCY_BY_WORK_SQL),
     ("tfidf_by_work", text.tfidf_by_work_query, text.TFIDF_BY_WORK_SQL),
+    ("top_words_by_work", text.top_words_by_work_query, text.TOP_WORDS_BY_WORK_SQL),
     ("normalize_text", text.normalize_text_query, text.NORMALIZE_TEXT_SQL),
     ("remove_stop_words", text.remove_stop_words_query, text.REMOVE_STOP_WORDS_SQL),
     ("explode_tokens", text.explode_tokens_query, text.EXPLODE_TOKENS_SQL),
