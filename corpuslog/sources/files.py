@@ -54,8 +54,8 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> Da
 def read_csv_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless CSV files written by ``write_csv``, with a given schema.
 
-    Quoted fields may span lines (a value holding a carriage return), spaces are kept, and a quoted
-    empty field reads as '' while an empty unquoted one reads as null.
+    Quoted fields may span lines (a value holding a carriage return) and spaces are kept; an empty
+    field, quoted or not, reads as null.
     """
     return (
         spark.read.schema(schema)
@@ -90,8 +90,8 @@ def write_csv(
 
     ``shards`` fixes the number of data files with a round-robin shuffle; ``None`` keeps the
     existing partitioning and skips that shuffle.  Values are written exactly: no trimming of
-    surrounding white space, quotes where a field needs them, and an empty text is written as
-    ``""`` so that it stays apart from null (an empty field).
+    surrounding white space and quotes where a field needs them.  An empty text is written as
+    ``""`` and null as an empty field; CSV readers, Spark's included, return both as null.
     """
     out = df.repartition(shards) if shards else df
     (
