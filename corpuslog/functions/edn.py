@@ -29,9 +29,13 @@ def column_name(key: str) -> str:
     return key.replace("-", "_")
 
 
-def payload(value: Column) -> Column:
-    """Text between the first and second ' -' of a line (to the end if only one; null if none)."""
-    return F.get(F.split(value, " -", 3), 1)
+def payload(value: Column, whole: bool = False) -> Column:
+    """Text between the first and second ' -' of a line (to the end if only one; null if none).
+
+    ``whole=True`` keeps everything after the first ' -', so a negative number inside the map
+    no longer cuts it short.
+    """
+    return F.get(F.split(value, " -", 2 if whole else 3), 1)
 
 
 def timestamp_text(value: Column) -> Column:

@@ -167,17 +167,23 @@ def ranked(df: DataFrame, order_by: list[Column], k: int, name: str = "rank") ->
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
-def extreme_rows(df: DataFrame, measure: Column, label: str = "label") -> DataFrame:
+def extreme_rows(df: DataFrame, measure: Column, label: str = "label", skip_nulls: bool = True) -> DataFrame:
     """The whole row with the lowest and the whole row with the highest non-null ``measure``.
 
     One aggregation pass: ``min_by``/``max_by`` keep, per task, the row holding the smallest and
     the largest measure seen so far, and the partial results merge in the shuffle.  Rows whose
     measure is null are skipped; with no such row the result is empty.  Which of tied rows is
-    returned is not fixed.
+    returned is not fixed.  With ``skip_nulls=False`` a row without a measure counts as the
+    lowest, as an ascending sort with nulls first would report it.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     valued = df.where(measure.isNotNull())
     both = valued.agg(F.min_by(row, measure).alias("lowest"), F.max_by(row, measure).alias("highest"))
+    if not skip_nulls:
+        null_row = df.agg(F.max_by(row, measure.isNull()).alias("_n"), F.max(measure.isNull()).alias("_has"))
+        both = both.crossJoin(null_row).select(
+            F.when(F.col("_has"), F.col("_n")).otherwise(F.col("lowest")).alias("lowest"), "highest"
+        )
     stacked = both.select(
         F.explode(
             F.array(
@@ -206,6 +212,28 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns in place; text that does not hold a value of the type becomes null.
+
+    Text cast to a floating-point or decimal type must be a plain decimal ('.' as the point,
+    optional sign and exponent, surrounding spaces allowed); other casts use ``try_cast``.
+    """
+    from corpuslog.functions.numbers import decimal_value
+
+    numeric = ("double", "float", "decimal")
+    out = []
+    for name, field in zip(df.columns, df.schema.fields):
+        col = F.col(f"`{name}`")
+        target = types.get(name)
+        if target is None:
+            out.append(col)
+        elif field.dataType.simpleString() == "string" and target.startswith(numeric):
+            out.append(decimal_value(col).cast(target).alias(name))
+        else:
+            out.append(col.try_cast(target).alias(name))
+    return df.select(*out)
+
+
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
     """Remove columns; names that do not exist are ignored."""
     return df.drop(*names)

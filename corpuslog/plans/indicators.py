@@ -30,26 +30,43 @@ def with_pib_value(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pib_value", decimal_value(F.col("pib")))
 
 
-def extreme_rows(rows: DataFrame) -> DataFrame:
-    """The whole rows (without geom) with the lowest and highest numeric pib, labelled."""
+def extreme_rows(rows: DataFrame, skip_nulls: bool = True) -> DataFrame:
+    """The whole rows (without geom) with the lowest and highest numeric pib, labelled.
+
+    ``skip_nulls=False`` lets a row without a number be the lowest, as a plain ascending sort
+    of the raw column would.
+    """
     valued = with_pib_value(rows.drop("geom"))
-    out = R.extreme_rows(valued, F.col("pib_value"))
+    out = R.extreme_rows(valued, F.col("pib_value"), skip_nulls=skip_nulls)
     return out.select("label", *[c for c in INDICATOR_COLUMNS if c != "geom"])
 
 
-def column_mean(rows: DataFrame, ordinal: int = MEAN_ORDINAL) -> DataFrame:
-    """Mean of the column at ``ordinal`` over rows where it is a number; also row counts."""
+def column_mean(rows: DataFrame, ordinal: int = MEAN_ORDINAL, strict: bool = False) -> DataFrame:
+    """Mean of the column at ``ordinal`` over rows where it is a number; also row counts.
+
+    ``strict=True`` fails the job when any row holds no number, or when there is no row at all.
+    """
     value = decimal_value(F.col(f"`{rows.columns[ordinal]}`"))
-    return rows.agg(
+    out = rows.agg(
         F.count(F.lit(1)).alias("rows"), F.count(value).alias("numeric_rows"), F.avg(value).alias("mean")
     )
+    if strict:
+        ok = (F.col("rows") > 0) & (F.col("rows") == F.col("numeric_rows"))
+        out = out.withColumn(
+            "mean", F.when(ok, F.col("mean")).otherwise(F.raise_error(F.lit("column holds a value that is no number")))
+        )
+    return out
+
 
+def class_top(rows: DataFrame, value: str = "3", k: int = 10, numeric: bool = True) -> DataFrame:
+    """The ``k`` rows of one class (exact text) with the highest pib; rows without one last.
 
-def class_top(rows: DataFrame, value: str = "3", k: int = 10) -> DataFrame:
-    """The ``k`` rows of one class (exact text) with the highest pib; rows without one last."""
+    ``numeric=False`` orders the raw pib text instead ("9" > "20" > "100").
+    """
     shown = R.drop_columns(rows, "geom", "descricao")
     in_class = with_pib_value(R.filter_equals(shown, "classe", value))
-    top = R.top_k(in_class, [F.desc_nulls_last("pib_value"), F.asc("id")], k)
+    key = F.col("pib_value") if numeric else F.col("pib")
+    top = R.top_k(in_class, [key.desc_nulls_last(), F.asc("id")], k)
     return top.select(*SHOWN_COLUMNS)
 
 

@@ -30,14 +30,17 @@ ENDPOINT_REPORT_SCHEMA = "method string, path string, count long"
 # Jobs on DataFrames
 
 
-def parse_logs(lines: DataFrame, keep: tuple[str, ...] = (), keys: tuple[str, ...] = E.LOG_KEYS) -> DataFrame:
+def parse_logs(
+    lines: DataFrame, keep: tuple[str, ...] = (), keys: tuple[str, ...] = E.LOG_KEYS, whole_payload: bool = False
+) -> DataFrame:
     """One row per input line: ``keep`` columns, one raw attribute per key, then ``timestamp``.
 
     Junk lines stay as rows with null attributes.  A pure projection: no shuffle.
+    ``whole_payload=True`` reads attributes from everything after the first ' -'.
     """
     value = F.col("value")
     return R.spread(lines).select(
-        *keep, *E.attributes(E.payload(value), keys), E.timestamp_text(value).alias("timestamp")
+        *keep, *E.attributes(E.payload(value, whole_payload), keys), E.timestamp_text(value).alias("timestamp")
     )
 
 

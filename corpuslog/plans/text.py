@@ -72,14 +72,22 @@ def term_tokens(lines: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] =
 # Jobs on DataFrames
 
 
-def word_counts(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Every word of the word count with its number of occurrences (word, count)."""
-    return R.count_by(word_count_words(lines, stop_words), "word")
+def word_counts(lines: DataFrame, stop_words: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """Every word of the word count with its number of occurrences (word, count).
+
+    Inner empty pieces (two spaces in a row) count as the word ''; ``keep_empty=False`` drops them.
+    """
+    words = word_count_words(lines, stop_words)
+    if not keep_empty:
+        words = words.where(F.col("word") != "")
+    return R.count_by(words, "word")
 
 
-def word_count(lines: DataFrame, stop_words: DataFrame, k: int | None = 100) -> DataFrame:
+def word_count(
+    lines: DataFrame, stop_words: DataFrame, k: int | None = 100, keep_empty: bool = True
+) -> DataFrame:
     """The ``k`` most frequent words, most frequent first, ties by word (all words if k is None)."""
-    return R.top_k(word_counts(lines, stop_words), [F.desc("count"), F.asc("word")], k)
+    return R.top_k(word_counts(lines, stop_words, keep_empty), [F.desc("count"), F.asc("word")], k)
 
 
 def word_search(lines: DataFrame, stop_words: DataFrame, needles: list[str]) -> DataFrame:

@@ -229,3 +229,27 @@ def test_wiki_fixture(spark, pages):
     assert got == [("1", "Alpha", "{{Infobox city|name=A & B|pop={{n|5}}}}"), ("8", "Omega", "{{Infobox last}}")]
     fields = [tuple(r) for r in wiki.infobox_fields(pages).orderBy("page_offset", "field_pos").collect()]
     assert fields == [(100, "1", "city", 1, "name", "A & B"), (100, "1", "city", 2, "pop", "{{n|5}}")]
+
+
+def test_options_that_reproduce_the_plain_sorts(spark, indicator):
+    low = {r.label: r.id for r in indicators.extreme_rows(indicator, skip_nulls=False).collect()}
+    assert low["lowest"] in {"5", "6"} and low["highest"] == "4"
+    assert [r.id for r in indicators.class_top(indicator, numeric=False).collect()] == ["1", "2", "3"]  # " 20 " sorts below "100" as text
+    with pytest.raises(Exception):
+        indicators.column_mean(indicator, strict=True).collect()
+    assert indicators.column_mean(indicator.where("valor IS NOT NULL AND valor <> 'n/d'"), strict=True).first().mean == pytest.approx(27.5)
+
+
+def test_whole_payload_and_empty_word_options(spark, log_rows, plays):
+    rows = {r.line_id: r for r in logs.parse_logs(log_rows, keep=("line_id",), whole_payload=True).collect()}
+    assert rows[3].host == '"h2"'
+    got = {r.word for r in text.word_counts(plays, stops(spark, ["the"]), keep_empty=False).collect()}
+    assert "" not in got and "king" in got
+
+
+def test_cast_columns(spark):
+    from corpuslog.operators.relational import cast_columns
+
+    df = spark.createDataFrame([(" 12.5 ", "3", "x"), ("1.234,56", "n/d", "y")], "a string, b string, c string")
+    got = [tuple(r) for r in cast_columns(df, {"a": "double", "b": "int"}).collect()]
+    assert got == [(12.5, 3, "x"), (None, None, "y")]
