@@ -148,6 +148,57 @@ def sorted_positions(df: DataFrame, order_by: list[Column], name: str = "ord") -
     )
 
 
+def rank_within(df: DataFrame, group: list[str], value: str, name: str = "rank") -> DataFrame:
+    """Rank rows within each group by descending ``value``: 1 + rows of the group with a greater value.
+
+    Tied rows share a rank (SQL ``rank``).  A window per group would put a hot group into one task,
+    so instead:
+
+    1. rows collapse to one row per (group, value) with its count, so a repeated value costs one row;
+    2. those rows are range-partitioned on (group, value descending) - Spark samples the boundaries,
+       so even one huge group is cut into balanced chunks - and stored once, which fixes the chunks;
+    3. each chunk's offset is the count of its group's rows in earlier chunks (a window over the
+       small table of chunk totals), and a running count within the chunk adds the rest;
+    4. the ranks join back to the rows on (group, value); a value shared by many rows is a skewed
+       join key that adaptive execution splits.
+
+    Rows whose value is null get a null rank.
+    """
+    keys = [F.col(f"`{g}`") for g in group]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value)).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = materialize(
+        counts.repartitionByRange(*keys, F.col(value).desc()).withColumn("_pid", F.spark_partition_id())
+    )
+    chunk = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_t"))
+    offsets = chunk.select(
+        *[F.col(f"`{g}`").alias(f"_o{i}") for i, g in enumerate(group)],
+        F.col("_pid").alias("_opid"),
+        F.coalesce(
+            F.sum("_t").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    before = F.coalesce(
+        F.sum("_c").over(
+            Window.partitionBy(*keys, F.col("_pid")).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    local = ranged.withColumn("_before", before)
+    on_chunk = F.col("_pid") == F.col("_opid")
+    for i, g in enumerate(group):
+        on_chunk = on_chunk & F.col(f"`{g}`").eqNullSafe(F.col(f"_o{i}"))
+    ranks = local.join(offsets, on_chunk).select(
+        *[F.col(f"`{g}`").alias(f"_g{i}") for i, g in enumerate(group)],
+        F.col(value).alias("_v"),
+        (F.lit(1) + F.col("_off") + F.col("_before")).cast("int").alias(name),
+    )
+    cond = F.col(value).eqNullSafe(F.col("_v"))
+    for i, g in enumerate(group):
+        cond = cond & F.col(f"`{g}`").eqNullSafe(F.col(f"_g{i}"))
+    return df.join(ranks, cond, "left").drop("_v", *[f"_g{i}" for i in range(len(group))])
+
+
 def top_k(df: DataFrame, order_by: list[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows by ``order_by`` (all rows if ``k`` is None).
 

@@ -8,7 +8,7 @@ sharing an id are identical copies: jobs that say so drop them first with ``drop
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslog.functions.numbers import decimal_value
@@ -117,11 +117,12 @@ def pib_stats_by_class(rows: DataFrame) -> DataFrame:
 def pib_rank_within_state(rows: DataFrame) -> DataFrame:
     """Rank by pib within (uf, ano): 1 + rows with a strictly greater pib (ties share a rank).
 
-    A state-year holds one row per municipality, so each window partition is small.
+    Uses ``rank_within``, which cuts a large state-year into balanced chunks instead of sorting it
+    in one window task; null uf is a group of its own.
     """
     valued = with_pib_value(rows.dropDuplicates(["id"])).where(F.col("pib_value").isNotNull())
-    w = Window.partitionBy("uf", "ano").orderBy(F.desc("pib_value"))
-    return valued.select("id", "uf", "ano", "pib_value", F.rank().over(w).cast("int").alias("rank"))
+    ranked = R.rank_within(valued.select("id", "uf", "ano", "pib_value"), ["uf", "ano"], "pib_value")
+    return ranked.select("id", "uf", "ano", "pib_value", "rank")
 
 
 def pib_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

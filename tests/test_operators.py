@@ -137,3 +137,18 @@ def test_scan_prunes_columns(spark, sf0001):
     df = logs.top_correlation_ids(logs.parse_logs(spark.read.parquet(f"{sf0001}/log_lines.parquet"), keys=("cid",)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_rank_within_splits_a_hot_group(spark):
+    rng = random.Random(9)
+    rows = [("hot", float(rng.randrange(300))) for _ in range(3000)] + [
+        (g, float(rng.randrange(20))) for g in ("a", "b", None) for _ in range(40)
+    ] + [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = relational.rank_within(df, ["g"], "v").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        if r.v is None:
+            assert r["rank"] is None
+        else:
+            assert r["rank"] == 1 + sum(1 for g, v in rows if g == r.g and v is not None and v > r.v)
