@@ -48,6 +48,13 @@ def level_word(value: Column) -> Column:
     return F.get(F.split(value, " ", 3), 1)
 
 
+def record_level(value: Column) -> Column:
+    """Level word of a log record: the word after its timestamp, which may itself hold a space
+    ('2026-10-01 07:50:20,380 INFO ...'); null when the line has no such word."""
+    found = F.regexp_extract(value, r"^\S+(?: [0-9]{2}:[0-9]{2}:[0-9]{2}[,.][0-9]+)? (\S+)", 1)
+    return F.when(found != "", found)
+
+
 def attribute(edn: Column, key: str) -> Column:
     """Raw text of attribute ``key`` in an EDN payload, or null when it is absent.
 

@@ -201,17 +201,15 @@ def exception_traces(lines: DataFrame) -> DataFrame:
     is_cont = value.rlike(r"^(\tat |\s+at |Caused by: |\.\.\. \d+ more$|[A-Za-z_$][\w$]*(\.[\w$]+)+(Exception|Error)\b)")
     marked = uniq.withColumn("_rec", is_record).withColumn("_cont", ~is_record & is_cont)
     owned = Q.attach_to_anchor(marked, "file_name", "line_id", "_rec", "_cont", anchor="record_id")
-    frames = owned.where(F.col("_cont") & F.col("record_id").isNotNull())
-    traces = frames.groupBy("file_name", "record_id").agg(
-        F.count(F.lit(1)).alias("trace_lines"),
-        F.sort_array(F.collect_list(F.struct("line_id", "value"))).alias("_frames"),
+    # One grouping per record: the record line and its trace lines meet in the same group (a group
+    # is one record plus its trace, so it stays small); records without a trace drop out.
+    groups = owned.where(F.col("record_id").isNotNull()).groupBy("file_name", "record_id").agg(
+        F.max(F.when(F.col("_rec"), F.col("value"))).alias("record"),
+        F.count(F.when(F.col("_cont"), 1)).alias("trace_lines"),
+        F.sort_array(F.collect_list(F.when(F.col("_cont"), F.struct("line_id", "value")))).alias("_frames"),
     )
-    records = owned.where(F.col("_rec")).select(
-        "file_name", F.col("line_id").alias("record_id"), F.col("value").alias("record"),
-        E.level_word(F.col("value")).alias("level"),
-    )
-    return records.join(traces, ["file_name", "record_id"]).select(
-        "file_name", "record_id", "record", "level", "trace_lines",
+    return groups.where(F.col("trace_lines") > 0).select(
+        "file_name", "record_id", "record", E.record_level(F.col("record")).alias("level"), "trace_lines",
         F.array_join(F.transform("_frames", lambda s: s["value"]), "\n").alias("trace"),
     )
 

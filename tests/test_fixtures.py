@@ -253,3 +253,26 @@ def test_cast_columns(spark):
     df = spark.createDataFrame([(" 12.5 ", "3", "x"), ("1.234,56", "n/d", "y")], "a string, b string, c string")
     got = [tuple(r) for r in cast_columns(df, {"a": "double", "b": "int"}).collect()]
     assert got == [(12.5, 3, "x"), (None, None, "y")]
+
+
+def test_exception_traces_attach_following_lines(spark):
+    # Made-up log file: two records with traces, junk in between, one re-shipped trace line.
+    values = [
+        "2026-10-01T00:00:00.000Z ERROR app - {:log :exception, :cid \"A\"}",
+        "java.net.SocketTimeoutException: Read timed out",
+        "\tat com.example.Handler.handle(Handler.java:12)",
+        "Caused by: java.lang.IllegalStateException: closed",
+        "... 12 more",
+        "",
+        "\tat orphan.Frame(After.java:1)",
+        "2026-10-01 00:00:05,000 WARN app - {:log :warning}",
+        "\tat com.example.Other.run(Other.java:7)",
+        "2026-10-01T00:00:09.000Z INFO app - {:log :in-request}",
+    ]
+    rows = [(i * 3, "svc/h1/app.log", v) for i, v in enumerate(values)] + [(6, "svc/h1/app.log", values[2])]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, value string")
+    got = {r.record_id: (r.level, r.trace_lines, r.trace) for r in logs.exception_traces(df).collect()}
+    assert got == {
+        0: ("ERROR", 4, "\n".join(values[1:5])),
+        21: ("WARN", 1, values[8]),
+    }
