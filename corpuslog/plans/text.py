@@ -219,15 +219,18 @@ def line_frequency_top_query(spark: SparkSession, folder: str) -> DataFrame:
     return line_frequency(*_plays(spark, folder), k=100)
 
 
+RANKED_VOCABULARY_SCHEMA = "position long, word string, count long, frequency double"
+
+
 def term_frequency_ranking_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranked vocabulary of all play lines, also written as 10 headerless CSV files.
+    """The ranked vocabulary of all play lines, written as 10 headerless CSV files and read back.
 
-    The files go to a fresh folder of this run under the checkpoint folder; the returned rows are
-    the ranked table itself.
+    The files go to a fresh folder of this run under the checkpoint folder.  Returning the stored
+    rows means the ranking is computed once, by the write.
     """
-    ranked = term_frequency(*_plays(spark, folder))
-    io.write_csv(ranked, work_path(spark, "ranked-vocabulary"), shards=10, mode="error")
-    return ranked
+    target = work_path(spark, "ranked-vocabulary")
+    io.write_csv(term_frequency(*_plays(spark, folder)), target, shards=10, mode="error")
+    return io.read_csv_rows(spark, target, RANKED_VOCABULARY_SCHEMA)
 
 
 def term_frequency_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
