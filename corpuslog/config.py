@@ -27,6 +27,8 @@ def cluster_settings(
       histograms) end up in few partitions.
     * Skewed joins: partitions over 5x the median and over 512 MB are split.
     * Broadcasts: only sides measured at run time under 64 MB; beyond that a shuffled join.
+    * Streaming state (running word and cid counts, seen line ids) lives in RocksDB on local disk
+      with changelog checkpoints, so state larger than executor memory is fine.
     """
     slots = max(1, executors * cores_per_executor)
     per_task = executor_memory_bytes * 0.6 / max(1, cores_per_executor)
@@ -45,4 +47,8 @@ def cluster_settings(
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
