@@ -73,7 +73,6 @@ def pagerank(
     at the fixed point (``tol`` overrides that bound).  The edge table is hash-partitioned by source
     once and checkpointed, so each round shuffles only the rank contributions.
     """
-    spark = nodes.sparkSession
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank")).limit(0)

@@ -21,7 +21,6 @@ from corpuslog.session import work_path
 from corpuslog.sources import files as io
 
 PARSED_COLUMNS = tuple(E.column_name(k) for k in E.LOG_KEYS) + ("timestamp",)
-PARSED_SCHEMA = ", ".join(f"`{c}` string" for c in PARSED_COLUMNS)
 CID_REPORT_SCHEMA = "cid string, count long"
 ENDPOINT_REPORT_SCHEMA = "method string, path string, count long"
 
