@@ -153,3 +153,26 @@ def test_infobox_type_counts(spark, dump):
             want[re.match(r"(?s)\{\{Infobox(.*?)(\||\n|\}\}|$)", box).group(1).strip()] += 1
     got = {r.infobox_type: r.pages for r in wiki.infobox_type_counts_query(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_read_dump_pages_from_an_export_file(spark, tmp_path):
+    # Made-up export: site info, three pages, the second one malformed.
+    dump = (
+        '<mediawiki xmlns="http://www.mediawiki.org/xml/export-0.10/">\n'
+        "  <siteinfo><sitename>Test</sitename></siteinfo>\n"
+        "  <page>\n    <title>A &amp; B</title><ns>0</ns><id>1</id>\n"
+        '    <revision><id>10</id><timestamp>t</timestamp><text xml:space="preserve">{{Infobox x}}</text></revision>\n'
+        "  </page>\n"
+        "  <page><title>Bad & <x></title><id>2</id></page>\n"
+        "  <page><title>Last</title><ns>0</ns><id>3</id>"
+        "<revision><id>30</id><timestamp>t</timestamp><text>y</text></revision></page>\n"
+        "</mediawiki>\n"
+    )
+    (tmp_path / "dump.xml").write_text(dump, encoding="utf-8")
+    from corpuslog.sources import wiki as X
+
+    elements = X.read_dump_pages(spark, str(tmp_path / "dump.xml"))
+    parsed = X.pages(elements, keep=()).collect()
+    assert len(parsed) == 3
+    good = sorted((r.title, r.id) for r in parsed if r._corrupt_record is None)
+    assert good == [("A & B", "1"), ("Last", "3")]
