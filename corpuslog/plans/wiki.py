@@ -78,6 +78,26 @@ def infobox_type_counts(pages: DataFrame) -> DataFrame:
     return boxes.groupBy(W.infobox_type(F.col("infobox")).alias("infobox_type")).agg(F.count(F.lit(1)).alias("pages"))
 
 
+def infobox_field_coverage(pages: DataFrame) -> DataFrame:
+    """Per infobox type and field key: article pages whose infobox has the key, and their share
+    of the pages with that infobox type.
+
+    A page element counts once per key however often the key repeats in its box.  Both counts are
+    aggregates over the field table (one row per field) and the box table, joined on the type.
+    """
+    fields = infobox_fields(pages).select("page_offset", "infobox_type", "key").distinct()
+    with_key = fields.groupBy("infobox_type", "key").agg(F.count(F.lit(1)).alias("pages"))
+    boxes = wiki_infoboxes(pages).select(
+        W._ws_trim(F.regexp_replace(F.element_at(W.infobox_parts(F.col("infobox")), 1), r"^\s*Infobox", "")).alias(
+            "infobox_type"
+        )
+    )
+    per_type = boxes.groupBy("infobox_type").agg(F.count(F.lit(1)).alias("type_pages"))
+    return with_key.join(per_type, "infobox_type").select(
+        "infobox_type", "key", "pages", "type_pages", (F.col("pages") / F.col("type_pages")).alias("share")
+    )
+
+
 def redirect_targets(pages: DataFrame) -> DataFrame:
     """Every redirect title resolved through chains of redirects; cycles flagged.
 
@@ -196,6 +216,10 @@ def infobox_type_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     return infobox_type_counts(_pages(spark, folder))
 
 
+def infobox_field_coverage_query(spark: SparkSession, folder: str) -> DataFrame:
+    return infobox_field_coverage(_pages(spark, folder))
+
+
 def redirect_targets_query(spark: SparkSession, folder: str) -> DataFrame:
     return redirect_targets(_pages(spark, folder))
 

@@ -176,3 +176,22 @@ def test_read_dump_pages_from_an_export_file(spark, tmp_path):
     assert len(parsed) == 3
     good = sorted((r.title, r.id) for r in parsed if r._corrupt_record is None)
     assert good == [("A & B", "1"), ("Last", "3")]
+
+
+def test_infobox_field_coverage(spark, dump):
+    folder, parsed = dump
+    keys_by_type, pages_by_type = {}, Counter()
+    for off, p in parsed:
+        box = ref.infobox(p["text"]) if ref.is_article(p) else None
+        if box is None:
+            continue
+        pieces = ref.split_top(box[2:-2])
+        kind = pieces[0].strip()
+        kind = kind[len("Infobox"):].strip() if kind.startswith("Infobox") else kind
+        pages_by_type[kind] += 1
+        for piece in pieces[1:]:
+            if "=" in piece:
+                keys_by_type.setdefault((kind, piece.split("=", 1)[0].strip()), set()).add(off)
+    want = {(t, k): (len(offs), pages_by_type[t]) for (t, k), offs in keys_by_type.items()}
+    got = {(r.infobox_type, r.key): (r.pages, r.type_pages) for r in wiki.infobox_field_coverage_query(spark, folder).collect()}
+    assert got == want
