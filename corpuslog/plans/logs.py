@@ -288,7 +288,8 @@ def write_report_query(spark: SparkSession, folder: str) -> DataFrame:
 def log_extract_and_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """Parse to Parquet, then build both reports from the stored table only."""
     base = work_path(spark, "log-job")
-    io.write_parquet(parse_logs(_logs(spark, folder)), f"{base}/parsed", shards=5, mode="error")
+    # The parsed table keeps the scan's partitioning: one file per input split, no extra shuffle.
+    io.write_parquet(parse_logs(_logs(spark, folder)), f"{base}/parsed", shards=None, mode="error")
     stored = io.read_parquet(spark, f"{base}/parsed")
     cids = _cid_report(spark, stored, f"{base}/top-correlation-ids")
     endpoints = _endpoint_report(spark, stored, f"{base}/endpoint-counts")
