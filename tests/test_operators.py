@@ -152,3 +152,12 @@ def test_rank_within_splits_a_hot_group(spark):
             assert r["rank"] is None
         else:
             assert r["rank"] == 1 + sum(1 for g, v in rows if g == r.g and v is not None and v > r.v)
+
+
+def test_class_filter_and_projection_reach_the_scan(spark, sf0001):
+    from corpuslog.plans import indicators
+
+    plan = indicators.class_top_ten_query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "EqualTo(classe,3)" in scan and "geom" not in scan and "descricao" not in scan
+    assert "TakeOrderedAndProject" in plan
