@@ -65,48 +65,52 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None, check_every: int = 5
 ) -> DataFrame:
-    """PageRank by power iteration: r(v) = (1-d)/N + d * (sum r(u)/outdeg(u) + dangling/N).
+    """PageRank with damping d, the mass of dangling nodes spread evenly over all nodes.
 
     ``nodes`` has ``node``, ``edges`` has distinct ``src`` and ``dst`` (both nodes, no self loop).
-    Ranks sum to 1.  Iteration stops when the L1 change of a round, which bounds the remaining
-    error by d/(1-d) times itself, is small enough that every rank is within 1e-3 of its own value
-    at the fixed point (``tol`` overrides that bound).  The edge table is hash-partitioned by source
-    once and checkpointed, so each round shuffles only the rank contributions.
+    The ranks solve r = d * M r + (1-d)/N + d * dangling(r)/N, with M the link matrix scaled by
+    out-degree.  Both added terms are the same for every node, so r is proportional to the
+    solution x of x = d * M x + 1/N, which needs no global sum per round; the ranks are x divided by
+    its total, computed once at the end.  Each round is one join and one aggregation.
+
+    Iteration stops when the L1 change of a round, which bounds the remaining error by d/(1-d)
+    times itself, is small enough for every rank to be within about 0.5% of its fixed-point value
+    (``tol`` overrides that bound).  Rounds are stored as reliable checkpoints, so a lost executor
+    re-reads the last one; the edge table is hash-partitioned by source once and stored, so a
+    round shuffles only the rank contributions.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank")).limit(0)
     if tol is None:
-        tol = 1e-3 * (1 - damping) / n_nodes * (1 - damping) / damping
+        tol = 5e-3 / n_nodes * (1 - damping) / damping
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     links = _persist_round(edges.select("src", "dst").repartition("src"))
-    ranks = _persist_round(
+    base = 1.0 / n_nodes
+    x = _persist_round(
         nodes.select("node").join(out_deg, "node", "left").select(
-            "node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n_nodes).alias("rank")
+            "node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(base).alias("x")
         )
     )
-    base = (1.0 - damping) / n_nodes
     rounds = 0
     while True:
         rounds += 1
-        dangling = ranks.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), F.try_divide(F.col("rank"), F.col("deg")).alias("c")), "src")
+            links.join(x.select(F.col("node").alias("src"), F.try_divide(F.col("x"), F.col("deg")).alias("c")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum("c").alias("inflow"))
         )
-        new = ranks.select("node", "deg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
-            "node",
-            "deg",
-            "_old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n_nodes))).alias("rank"),
+        new = _persist_round(
+            x.select("node", "deg", F.col("x").alias("_old")).join(contrib, "node", "left").select(
+                "node", "deg", "_old", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+            )
         )
-        new = _persist_round(new)
         if rounds % check_every == 0:
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
+            delta = new.agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0] or 0.0
             if delta < tol:
-                return new.select("node", "rank")
-        ranks = new.drop("_old")
+                total = new.agg(F.sum("x")).scalar()
+                return new.select("node", (F.col("x") / total).alias("rank"))
+        x = new.drop("_old")
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
