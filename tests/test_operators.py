@@ -161,3 +161,10 @@ def test_class_filter_and_projection_reach_the_scan(spark, sf0001):
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     assert "EqualTo(classe,3)" in scan and "geom" not in scan and "descricao" not in scan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_infobox_extraction_needs_no_key_shuffle(spark, sf0001):
+    from corpuslog.plans import wiki
+
+    plan = wiki.wiki_infoboxes_query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
