@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corpuslog.llm import near_duplicates, packing
+from corpuslog.llm import language, near_duplicates, packing, secrets
 from corpuslog.session import table_path, work_path
 
 
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose language cannot be determined: null texts and texts without a letter."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify(rows, language.fit(docs), id_column="row")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one document of each group of near duplicates: that with the smallest id.
+
+    A row that is there several times is kept once; documents without an id are all kept.
+    """
+    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts; all documents stay, and ``n_chars`` follows the new text."""
+    model = secrets.train(secrets.made_up_findings(spark))
+    cleaned = secrets.redact(docs, secrets.scan(docs, model, path_column="source"))
+    return cleaned.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,7 +38,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_pieces(packing.token_pieces(docs))
 
 
-STAGES = [("near duplicates", drop_near_duplicates), ("packing", pack)]
+STAGES = [
+    ("language", keep_languages),
+    ("near duplicates", drop_near_duplicates),
+    ("secrets", redact_secrets),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ from corpuslog.session import materialize, table_path
 ROWS_PER_BAND = 5
 #: Probability of missing a pair that is exactly as similar as asked for.
 MISS = 1e-7
-#: Members of a bucket on either side of one block of comparisons.
-BLOCK = 256
+#: Documents, and shingles in all, on either side of one block of comparisons.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 4_000_000
 
 _EMPTY = np.iinfo(np.uint64).max
 _ROUND_SALT = np.uint64(0xD1B54A32D192ED03)
@@ -152,22 +152,22 @@ def _block_links(percent: int):
 def _links_between_components(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links among documents that share a bucket but not yet a component, each pair in its first common band."""
     placed = members.join(components, "id")
+    blocks = lambda rows, shingles: F.ceil(F.greatest(rows / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
     largest = (
-        placed.groupBy("key", "component").agg(F.count("*").alias("rows"))
-        .groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"),
-                            F.sum("rows").alias("all"), F.max("rows").alias("most"))
-        .where(F.col("all") > F.col("most"))
-        .select("key", "largest", F.ceil(F.col("all") / BLOCK).cast("int").alias("columns"),
-                F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("rows"))
+        placed.groupBy("key", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"))
+        .groupBy("key").agg(F.max(F.struct("rows", "component", "shingles")).alias("most"),
+                            F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles"))
+        .where(F.col("rows") > F.col("most.rows"))
+        .select("key", F.col("most.component").alias("largest"), blocks(F.col("rows"), F.col("shingles")).alias("columns"),
+                blocks(F.col("rows") - F.col("most.rows"), F.col("shingles") - F.col("most.shingles")).alias("rows"))
     )
     placed = placed.join(largest, "key").withColumn("main", F.col("component") == F.col("largest"))
     row, column = F.pmod(F.xxhash64("id"), F.col("rows")), F.pmod(F.xxhash64("id"), F.col("columns"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    kept = ["key", "band", "id", "component", "main"]
+    kept = ["key", "band", "id", "n", "component", "main"]
     asking = placed.where(~F.col("main")).select(*kept, F.lit(True).alias("asks"), row.cast("int").alias("i"), every("columns").alias("j"))
     asked = placed.select(*kept, F.lit(False).alias("asks"), every("rows").alias("i"), column.cast("int").alias("j"))
-    blocks = asking.unionByName(asked).join(sets, "id")
-    return blocks.groupBy("key", "i", "j").applyInArrow(_block_links(percent), "src long, dst long")
+    return asking.unionByName(asked).join(sets, "id").groupBy("key", "i", "j").applyInArrow(_block_links(percent), "src long, dst long")
 
 
 def near_duplicates(
@@ -206,7 +206,7 @@ def near_duplicates(
         .where(_similar(common, F.size("a"), F.size("b"), percent)).select("src", "dst")
     )
     components = materialize(connected_components(candidates, links, "id"))
-    more = materialize(_links_between_components(members.drop("n", "rows"), sets.drop("digest"), components, percent))
+    more = materialize(_links_between_components(members.drop("rows"), sets.drop("digest", "n"), components, percent))
     if not more.isEmpty():
         components = connected_components(candidates, links.unionByName(more), "id")
 

@@ -33,6 +33,11 @@ class WordHashes(dict):
 _word_hashes = WordHashes()
 
 
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """64-bit hash of each word."""
+    return np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of ``text``.
 
@@ -42,7 +47,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = hash_words(words)
     width = min(width, len(words))
     count = len(words) - width + 1
     rolled = np.full(count, np.uint64(width), np.uint64)

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corpuslog.session import table_path
 
@@ -138,8 +139,7 @@ def filter_urls(
                 columns = [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "rule", "verdict"])
 
-        key_type = places.schema[0].dataType.simpleString()
-        judged = places.mapInArrow(match, f"`{id_column}` {key_type}, host string, path string, rule string, verdict string")
+        judged = places.mapInArrow(match, StructType([*places.schema.fields]).add("rule", "string").add("verdict", "string"))
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
