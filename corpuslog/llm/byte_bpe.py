@@ -23,7 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from corpuslog.session import table_path
 
@@ -204,7 +204,7 @@ def encode_documents(
                 yield pa.RecordBatch.from_arrays([part.column(0), _worker_bpe(tokens.value).encode(part.column(1))], [id_column, "ids"])
 
     texts = documents.select(id_column, F.col(text_column).alias("_text"))
-    return texts.mapInArrow(run, StructType([texts.schema[0]]).add("ids", "array<int>"))
+    return texts.mapInArrow(run, StructType([texts.schema[0]]).add("ids", ArrayType(IntegerType())))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
