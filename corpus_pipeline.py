@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslog.llm import language, near_duplicates, packing, secrets
+from corpuslog.llm.joins import id_list
 from corpuslog.session import table_path, work_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be determined: null texts and texts without a letter."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language.identify(rows, language.fit(docs), id_column="row")
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    found = language.identify(docs.select(others, "text"), language.fit(docs), id_column="others", with_text=True)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("others.*", "text").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,9 +22,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row that is there several times is kept once; documents without an id are all kept.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    copies = id_list(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct())
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = id_list(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from corpuslog.llm.worker_cache import worker_cache
 from corpuslog.session import table_path
 
 #: Pieces whose ids a worker remembers before it starts afresh.
@@ -177,9 +177,8 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-@lru_cache(maxsize=2)
 def _worker_bpe(ranks: tuple[bytes, ...]) -> ByteBpe:
-    return ByteBpe({token: rank for rank, token in enumerate(ranks)})
+    return worker_cache(("byte BPE", hash(ranks)), lambda: ByteBpe({token: rank for rank, token in enumerate(ranks)}))
 
 
 def _ordered_tokens(ranks: dict[bytes, int]) -> tuple[bytes, ...]:

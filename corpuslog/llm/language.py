@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpuslog.llm.worker_cache import worker_cache
 from corpuslog.session import table_path
 
 UNDETERMINED = "und"
 #: Labelled documents per language, about, that a model is fitted on.
 DOCUMENTS = 4000
 #: Words, and n-grams of each length, that a model keeps per language; fewer if there are many languages.
-ENTRIES, MODEL_NUMBERS = 20_000, 10_000_000
+ENTRIES, MODEL_NUMBERS = 10_000, 10_000_000
 LONGEST = 5
 #: Unseen words whose scores a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 def _words(texts: pa.StringArray) -> pa.ListArray:
@@ -44,16 +45,16 @@ def _grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: row ``places[entry]`` of ``scores``; words have no mark, n-grams their length."""
+    """Log frequencies per language: row ``places[n][entry]`` of ``scores`` for an n-gram; words are at ``places[0]``."""
 
     languages: list[str]
-    places: dict[tuple[int, str], int]
+    places: list[dict[str, int]]
     scores: np.ndarray
     unseen: dict[str, np.ndarray] = field(default_factory=dict)
 
     def word(self, word: str) -> np.ndarray:
         """Score of a word for each language: 0 for all if the model knows nothing of it."""
-        place = self.places.get((0, word))
+        place = self.places[0].get(word)
         if place is not None:
             return self.scores[place]
         if word not in self.unseen:
@@ -64,7 +65,8 @@ class LanguageModel:
 
     def _backed_off(self, word: str) -> np.ndarray:
         for size in range(LONGEST, 0, -1):
-            known = [self.places[size, gram] for gram in _grams(word, size) if (size, gram) in self.places]
+            places = self.places[size]
+            known = [places[gram] for gram in _grams(word, size) if gram in places]
             if known:
                 return self.scores[known].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
@@ -96,7 +98,7 @@ def fit(labelled: DataFrame, documents: int = DOCUMENTS, text_column: str = "tex
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0), np.float32))
+        return LanguageModel([], [{}] * (LONGEST + 1), np.zeros((0, 0), np.float32))
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
 
@@ -119,39 +121,47 @@ def fit(labelled: DataFrame, documents: int = DOCUMENTS, text_column: str = "tex
     counts = counts.groupBy("lang", "size", "entry").agg(F.sum("times").alias("times"))
     most = max(10, min(ENTRIES, MODEL_NUMBERS // len(languages) ** 2))
     order = Window.partitionBy("lang", "size").orderBy(F.desc("times"), "entry")
-    kept = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).collect()
-
-    places: dict[tuple[int, str], int] = {}
-    for row in kept:
-        places.setdefault((row["size"], row.entry), len(places))
-    times, totals = np.full((len(places), len(languages)), 0.5), np.zeros((LONGEST + 1, len(languages)))
-    sizes_of = np.zeros(len(places), int)
-    for row in kept:
-        place, column = places[row["size"], row.entry], languages.index(row.lang)
-        times[place, column] += row.times
-        totals[row["size"], column] += row.times
-        sizes_of[place] = row["size"]
-    return LanguageModel(languages, places, np.log(times / (totals[sizes_of] + 1)).astype(np.float32))
-
-
-def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    kept = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place").toArrow()
+
+    places: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    sizes_of: list[int] = []
+    columns = pc.index_in(kept["lang"], pa.array(languages)).to_numpy()
+    rows_of = np.empty(len(kept), int)
+    for row, (size, entry) in enumerate(zip(kept["size"].to_pylist(), kept["entry"].to_pylist())):
+        if entry not in places[size]:
+            places[size][entry] = len(sizes_of)
+            sizes_of.append(size)
+        rows_of[row] = places[size][entry]
+    times, totals = np.full((len(sizes_of), len(languages)), 0.5), np.ones((LONGEST + 1, len(languages)))
+    np.add.at(times, (rows_of, columns), kept["times"].to_numpy())
+    np.add.at(totals, (kept["size"].to_numpy(), columns), kept["times"].to_numpy())
+    return LanguageModel(languages, places, np.log(times / totals[sizes_of]).astype(np.float32))
+
+
+def identify(
+    documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False
+) -> DataFrame:
     """Predict the language of every whole text from the text alone.
 
     Output, a row per document: the id, ``lang_pred`` and ``score``, its probability from 0 to 1.  A null text
     and one without a letter are ``und`` with 0.  Letters of a script that the model never saw leave all
-    languages equally likely; the first by name is given.
+    languages equally likely; the first by name is given.  ``with_text`` returns the text column as well.
     """
+    names = [id_column, *[text_column] * with_text, "lang_pred", "score"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = worker_cache(("language model", id(shared.value)), lambda: shared.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                part = batch.slice(first, 2000)
-                found, share = shared.value.predict(part.column(1))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found), pa.array(share)], [id_column, "lang_pred", "score"])
-
-    texts = documents.select(id_column, F.col(text_column).alias("_text"))
-    return texts.mapInArrow(run, StructType([texts.schema[0]]).add("lang_pred", "string").add("score", "double"))
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                found, share = model.predict(part.column(1))
+                yield pa.RecordBatch.from_arrays([*part.columns[: 1 + with_text], pa.array(found), pa.array(share)], names)
+            pa.default_memory_pool().release_unused()
+
+    texts = documents.select(id_column, text_column)
+    schema = StructType(texts.schema.fields[: 1 + with_text]).add("lang_pred", "string").add("score", "double")
+    return texts.mapInArrow(run, schema)
 
 
 def language_query(spark: SparkSession, folder: str) -> DataFrame:

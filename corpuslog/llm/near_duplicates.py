@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslog.llm.joins import id_list
 from corpuslog.llm.shingles import mix, shingle_set
 from corpuslog.operators.graph import connected_components
 from corpuslog.session import materialize, table_path
@@ -196,7 +197,7 @@ def near_duplicates(
         .where(100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n"))
         .select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct()
     )
-    candidates = members.select("id").distinct()
+    candidates = id_list(members.select("id").distinct())
     sets = materialize(_sketched(texts.join(candidates, "id", "left_semi"), words, percent, with_sets=True))
     left = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
     right = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))

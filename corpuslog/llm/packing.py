@@ -47,8 +47,8 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = worker_tokenizer(definition.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                part = batch.slice(first, 2000)
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
                 lists = words.encode(part.column(1))
                 raw, offsets = lists.values.to_numpy().tobytes(), (lists.offsets.to_numpy().astype(np.int64) * 4).tolist()
                 rows = []

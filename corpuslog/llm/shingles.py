@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from corpuslog.llm.worker_cache import worker_cache
+
 #: Word hashes a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -30,12 +32,9 @@ class WordHashes(dict):
         return value
 
 
-_word_hashes = WordHashes()
-
-
 def hash_words(words: list[bytes]) -> np.ndarray:
     """64-bit hash of each word."""
-    return np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(worker_cache("word hashes", WordHashes).__getitem__, words), np.uint64, len(words))
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:

@@ -143,8 +143,8 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([_segment(number, docs, lengths, parts)], pa.binary())], ["value"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                piece = batch.slice(first, 2000)
+            for first in range(0, batch.num_rows, 1000):
+                piece = batch.slice(first, 1000)
                 lists = words.encode(piece.column(1))
                 values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
                 for doc, a, b in zip(piece.column(0).to_pylist(), offsets, offsets[1:]):

@@ -17,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from corpuslog.llm.worker_cache import worker_cache
+
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Words encoded in one call.
 _AT_ONCE = 256
 
@@ -57,6 +59,7 @@ class WordTokenizer:
         self._learn(new)
         found = [self.known[word] for word in distinct]
         ids = _lists(found).take(codes.indices)
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.flatten())
 
     def _learn(self, words: list[str]) -> None:
@@ -95,13 +98,6 @@ def _lists(raw: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(raw), "<u4")))
 
 
-_ready: dict[int, WordTokenizer] = {}
-
-
 def worker_tokenizer(definition: str) -> WordTokenizer:
     """The worker's tokenizer for this definition, which keeps its known words from task to task."""
-    key = hash(definition)
-    if key not in _ready:
-        _ready.clear()
-        _ready[key] = WordTokenizer(definition)
-    return _ready[key]
+    return worker_cache(("word tokenizer", hash(definition)), lambda: WordTokenizer(definition))
