@@ -79,8 +79,8 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 def _array_column(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    values = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+    values = np.concatenate([np.empty(0, np.int64), *(a.view(np.int64) for a in arrays)])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def _sketched(texts: DataFrame, words: int, percent: int, with_sets: bool) -> DataFrame:

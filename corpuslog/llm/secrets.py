@@ -58,7 +58,7 @@ def with_features(findings: DataFrame) -> DataFrame:
     """Adds the columns ``FEATURES`` to findings with ``value``, ``before``, ``after`` and ``path``; nulls count as empty."""
     value, before, after, path = (F.coalesce(F.col(c), F.lit("")) for c in ("value", "before", "after", "path"))
     size = F.greatest(F.length(value), F.lit(1))
-    around = F.lower(F.concat_ws(" ", before, after))
+    around = F.lower(F.concat_ws(" ", before, after))  # what names a secret stands before it
     change = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
     uncovered = F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY.split(), key=len, reverse=True)), ""))
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
@@ -71,7 +71,7 @@ def with_features(findings: DataFrame) -> DataFrame:
             "capitals": share("[A-Z]"),
             "covered": 1 - uncovered / size,
             "harmless_path": F.lower(path).rlike(_any_word(HARMLESS_PATHS)).cast("double"),
-            "secret_words": count(around, SECRET_WORDS.replace("api ", "api[_-]?key api ", 1)),
+            "secret_words": count(F.lower(before), SECRET_WORDS.replace("api ", "api[_-]?key api ", 1)),
             "harmless_words": count(around, HARMLESS_WORDS),
             "assigned": before.rlike(r"""[A-Za-z_]["']?\s*(?:=|:|=>)\s*["'`]?\s*$""").cast("double"),
         }
