@@ -57,59 +57,14 @@ def share_of_total(counts: DataFrame, col: str, name: str = "share", stored: boo
     return counts.withColumn(name, F.try_divide(F.col(col).cast("double"), total.cast("double")))
 
 
-def with_position(
-    df: DataFrame,
-    measure: str,
-    key: str,
-    name: str = "position",
-    descending: bool = True,
-    rows_per_task: int = 1_000_000,
-    stored: bool = False,
-) -> DataFrame:
+def with_position(df: DataFrame, measure: str, key: str, name: str = "position", descending: bool = True) -> DataFrame:
     """Number rows 0..n-1 by ``measure`` (descending by default), ties by ``key`` ascending.
 
-    A global ``row_number`` would move every row into one task, and partitioning by the measure
-    alone is skewed (most words of a corpus occur once).  Instead:
-
-    1. a histogram counts the rows of each measure value - at most sqrt(2 * total) distinct values
-       when the measure is a count, so it stays small;
-    2. a tie group with more than ``rows_per_task`` rows is split into that many hash buckets of
-       its key, so every bucket holds about ``rows_per_task`` rows or fewer;
-    3. a running sum over the bucket table (one row per bucket, the only single-task step) gives
-       each bucket the number of rows ranked before it;
-    4. ``row_number`` within each bucket, ordered by key, adds the local index.
-
-    Every step is deterministic, so a recomputed task after an executor loss gives the same
-    positions.  Within a tie group of up to ``rows_per_task`` rows the order is exactly by key;
-    larger groups are ordered by (bucket, key).  The input is read three times, so it is first
-    stored as a checkpoint unless ``stored`` says it already is.
+    Range partitioning on both columns keeps tasks even although most rows may share one value of
+    the measure (most words of a corpus occur once).
     """
-    if not stored:
-        df = materialize(df)
-    m_col = F.col("_m")
-    m_order = m_col.desc_nulls_last() if descending else m_col.asc_nulls_first()
-    hist = df.groupBy(F.col(measure).alias("_m")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).alias("_nb")
-    )
-    keyed = df.join(hist, F.col(measure).eqNullSafe(m_col)).withColumn(
-        "_b", F.pmod(F.xxhash64(F.col(key)), F.col("_nb"))
-    )
-    buckets = keyed.groupBy("_m", "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = buckets.select(
-        F.col("_m").alias("_om"),
-        F.col("_b").alias("_ob"),
-        F.coalesce(
-            F.sum("_bn").over(
-                Window.orderBy(m_order, F.col("_b")).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    placed = keyed.join(offsets, m_col.eqNullSafe(F.col("_om")) & (F.col("_b") == F.col("_ob")))
-    local = F.row_number().over(Window.partitionBy("_m", "_b").orderBy(F.col(key).asc_nulls_first()))
-    return placed.withColumn(name, (F.col("_off") + local - 1).cast("long")).drop(
-        "_m", "_nb", "_b", "_om", "_ob", "_off"
-    )
+    measured = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_first()
+    return sorted_positions(df, [measured, F.col(key).asc_nulls_first()], name)
 
 
 def sorted_positions(df: DataFrame, order_by: list[Column], name: str = "ord") -> DataFrame:

@@ -145,7 +145,7 @@ def quarantine(rows: DataFrame) -> DataFrame:
         F.when(pib.isNull() | (pib < 0), "bad_pib")
         .when(~F.coalesce(F.col("classe").isin("1", "2", "3", "4", "5"), F.lit(False)), "bad_classe")
         .when(decimal_value(F.col("valor")).isNull(), "bad_valor")
-        .when(~F.coalesce(F.col("ano").rlike(r"^[0-9]{4}$"), F.lit(False)), "bad_ano")
+        .when(~F.coalesce(F.col("ano").rlike(r"^[0-9]{4}\z"), F.lit(False)), "bad_ano")
     )
     return rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 

@@ -17,12 +17,11 @@ from corpuslog.functions import edn as E
 from corpuslog.operators import relational as R
 from corpuslog.operators import sequences as Q
 from corpuslog.operators import sketches as K
-from corpuslog.session import work_path
+from corpuslog.session import materialize, work_path
 from corpuslog.sources import files as io
 
 PARSED_COLUMNS = tuple(E.column_name(k) for k in E.LOG_KEYS) + ("timestamp",)
 CID_REPORT_SCHEMA = "cid string, count long"
-ENDPOINT_REPORT_SCHEMA = "method string, path string, count long"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -96,8 +95,8 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def status_by_endpoint(lines: DataFrame) -> DataFrame:
     """Responses per (method, path, status) with each status's share of its endpoint."""
-    parsed = distinct_lines(parse_logs(lines, keep=("line_id",), keys=("path", "method", "status")))
-    counts = R.count_by(parsed.where(F.col("status").isNotNull()), "method", "path", "status")
+    parsed = parse_logs(lines, keep=("line_id",), keys=("path", "method", "status")).where(F.col("status").isNotNull())
+    counts = R.count_by(distinct_lines(parsed), "method", "path", "status")
     # One row per (endpoint, status) after the aggregation, so each window partition is small.
     total = F.sum("count").over(Window.partitionBy("method", "path"))
     return counts.select("method", "path", "status", "count", (F.col("count") / total).alias("share"))
@@ -143,10 +142,8 @@ def distinct_cids_per_host(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def response_time_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of ':duration-ms' of ':out-response' records per endpoint."""
-    parsed = distinct_lines(
-        parse_logs(lines, keep=("line_id",), keys=("log", "path", "method", "duration-ms"))
-    )
-    kept = parsed.where((F.col("log") == ":out-response") & F.col("duration_ms").rlike(r"^[0-9]+$"))
+    parsed = parse_logs(lines, keep=("line_id",), keys=("log", "path", "method", "duration-ms"))
+    kept = distinct_lines(parsed.where((F.col("log") == ":out-response") & F.col("duration_ms").rlike(r"^[0-9]+\z")))
     dur = F.col("duration_ms").cast("double")
     agg = kept.groupBy("method", "path").agg(
         F.count(F.lit(1)).alias("n"), K.quantiles(dur, [0.5, 0.9, 0.99], accuracy).alias("_q")
@@ -255,34 +252,37 @@ def extract_attributes_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _cid_report(spark: SparkSession, parsed: DataFrame, target: str) -> DataFrame:
-    io.write_report(top_correlation_ids(parsed), target, [F.desc("count"), F.asc_nulls_first("cid")])
-    return io.read_report(spark, target, CID_REPORT_SCHEMA)
+def cid_report(parsed: DataFrame, target: str) -> DataFrame:
+    """Write the busiest cids as one CSV report; the counts themselves keep null and empty cids apart."""
+    counts, order = materialize(top_correlation_ids(parsed)), [F.desc("count"), F.asc_nulls_first("cid")]
+    io.write_report(counts, target, order)
+    return counts.orderBy(*order)
 
 
-def _endpoint_report(spark: SparkSession, parsed: DataFrame, target: str) -> DataFrame:
+def endpoint_report(parsed: DataFrame, target: str) -> DataFrame:
+    """Write the rows per endpoint as one CSV report; the counts keep null and empty values apart."""
+    counts = materialize(endpoint_counts(parsed))
     order = [F.desc("count"), F.asc_nulls_first("method"), F.asc_nulls_first("path")]
-    io.write_report(endpoint_counts(parsed), target, order)
-    return io.read_report(spark, target, ENDPOINT_REPORT_SCHEMA)
+    io.write_report(counts, target, order)
+    return counts.orderBy(*order)
 
 
 def top_correlation_ids_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The 1000 busiest cids, written as one CSV report and read back in rank order."""
-    report = _cid_report(spark, parse_logs(_logs(spark, folder), keys=("cid",)), work_path(spark, "cid-report"))
-    return report.orderBy("line_no").drop("line_no")
+    """The 1000 busiest cids, written as one CSV report, in rank order."""
+    return cid_report(parse_logs(_logs(spark, folder), keys=("cid",)), work_path(spark, "cid-report"))
 
 
 def endpoint_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per (method, path), written as one CSV report and read back in rank order."""
-    parsed = parse_logs(_logs(spark, folder), keys=("path", "method"))
-    report = _endpoint_report(spark, parsed, work_path(spark, "endpoint-report"))
-    return report.orderBy("line_no").drop("line_no")
+    """Rows per (method, path), written as one CSV report, in rank order."""
+    return endpoint_report(parse_logs(_logs(spark, folder), keys=("path", "method")), work_path(spark, "endpoint-report"))
 
 
 def write_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest-cid report as one CSV file, read back with 1-based line numbers."""
     parsed = parse_logs(_logs(spark, folder), keys=("cid",))
-    return _cid_report(spark, parsed, work_path(spark, "cid-report"))
+    target = work_path(spark, "cid-report")
+    cid_report(parsed, target)
+    return io.read_report(spark, target, CID_REPORT_SCHEMA)
 
 
 def log_extract_and_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,8 +291,8 @@ def log_extract_and_report_query(spark: SparkSession, folder: str) -> DataFrame:
     # The parsed table keeps the scan's partitioning: one file per input split, no extra shuffle.
     io.write_parquet(parse_logs(_logs(spark, folder)), f"{base}/parsed", shards=None, mode="error")
     stored = io.read_parquet(spark, f"{base}/parsed")
-    cids = _cid_report(spark, stored, f"{base}/top-correlation-ids")
-    endpoints = _endpoint_report(spark, stored, f"{base}/endpoint-counts")
+    cids = cid_report(stored, f"{base}/top-correlation-ids")
+    endpoints = endpoint_report(stored, f"{base}/endpoint-counts")
     return cids.select(
         F.lit("cids").alias("report"), F.col("cid").alias("key1"), F.lit(None).cast("string").alias("key2"), "count"
     ).unionByName(

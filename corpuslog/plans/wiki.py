@@ -104,7 +104,7 @@ def redirect_targets(pages: DataFrame) -> DataFrame:
     A title's redirect target comes from its newest revision when the dump holds several copies.
     """
     redirects = well_formed(pages).select(
-        "title", F.col("revision.id").cast("long").alias("_rev"), "page_offset",
+        "title", F.col("revision.id").try_cast("long").alias("_rev"), "page_offset",
         W.redirect_target(F.col("revision.text")).alias("target"),
     ).where(F.col("title").isNotNull() & F.col("target").isNotNull())
     newest = redirects.groupBy("title").agg(

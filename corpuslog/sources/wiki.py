@@ -20,7 +20,7 @@ PAGE_SCHEMA = (
     "_corrupt_record string"
 )
 
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def parse_page(page_xml: Column) -> Column:
@@ -34,13 +34,23 @@ def parse_page(page_xml: Column) -> Column:
 
 
 def pages(elements: DataFrame, xml_col: str = "page_xml", keep: tuple[str, ...] = ("page_offset",)) -> DataFrame:
-    """One row per page element: ``keep`` columns, title, ns, id, revision, _corrupt_record."""
-    parsed = spread(elements).select(*keep, parse_page(F.col(xml_col)).alias("_p"))
-    return parsed.select(*keep, "_p.title", "_p.ns", "_p.id", "_p.revision", "_p._corrupt_record")
+    """One row per page element: ``keep`` columns, title, ns, id, revision, _corrupt_record.
+
+    A malformed element has null fields, and its text as stored in ``_corrupt_record``.  Each element is
+    parsed once: later filters stop at the generator instead of repeating the parse.
+    """
+    parsed = spread(elements).select(*keep, F.col(xml_col).alias("_xml"), F.inline(F.array(parse_page(F.col(xml_col)))))
+    whole = F.col("_corrupt_record").isNull()
+    return parsed.select(
+        *keep, *(F.when(whole, F.col(name)).alias(name) for name in ("title", "ns", "id", "revision")),
+        F.when(~whole, F.col("_xml")).alias("_corrupt_record"),
+    )
 
 
 def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Page elements of XML export files, one row per ``<page>`` (page_xml), for ``pages``.
+    """Page elements of XML export files, one row per ``<page>`` (page_offset, page_xml), for ``pages``.
+
+    ``page_offset`` is unique and increases along a file; it is not a byte offset.
 
     Records are cut at ``</page>``; the text before ``<page>`` (site info, the root element) is
     dropped and the end tag restored.  This assumes ``</page>`` never occurs inside CDATA or a
@@ -48,6 +58,6 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "</page>").text(path)
     cut = F.substring_index(F.col("value"), "<page>", -1)
-    return raw.where(F.col("value").contains("<page>")).select(
-        F.concat(F.lit("<page>"), cut, F.lit("</page>")).alias("page_xml")
+    return raw.withColumn("page_offset", F.monotonically_increasing_id()).where(F.col("value").contains("<page>")).select(
+        "page_offset", F.concat(F.lit("<page>"), cut, F.lit("</page>")).alias("page_xml")
     )

@@ -276,3 +276,23 @@ def test_exception_traces_attach_following_lines(spark):
         0: ("ERROR", 4, "\n".join(values[1:5])),
         21: ("WARN", 1, values[8]),
     }
+
+
+def test_reports_keep_an_empty_cid_apart_from_a_missing_one(spark):
+    from corpuslog.plans import logs
+    from corpuslog.session import work_path
+
+    # Made-up log lines: an empty correlation id, a missing one, and an empty path.
+    values = ["t INFO x - {:cid , :path , :method :get, :log 1}", "t INFO x - {:log 1}", "t INFO x - {:log 1}"]
+    parsed = logs.parse_logs(spark.createDataFrame([(v,) for v in values], "value string"))
+    cids = logs.cid_report(parsed, work_path(spark, "cid-report"))
+    assert sorted((r.cid is None, r["count"]) for r in cids.collect()) == [(False, 1), (True, 2)]
+    endpoints = logs.endpoint_report(parsed, work_path(spark, "endpoint-report"))
+    assert sorted((r.path is None, r["count"]) for r in endpoints.collect()) == [(False, 1), (True, 2)]
+
+
+def test_a_number_does_not_end_in_a_line_break(spark):
+    from corpuslog.functions.numbers import decimal_value
+
+    row = spark.createDataFrame([("12.5\n", " 12.5 ")], "a string, b string").select(decimal_value(F.col("a")).alias("a"), decimal_value(F.col("b")).alias("b")).first()
+    assert (row.a, row.b) == (None, 12.5)

@@ -15,13 +15,9 @@ def test_with_position_is_dense_and_ordered_with_many_ties(spark):
     rng = random.Random(3)
     rows = [(f"k{i:04d}", rng.choice([1, 1, 1, 2, 3, 7])) for i in range(500)]
     df = spark.createDataFrame(rows, "key string, n long")
-    got = relational.with_position(df, "n", "key", rows_per_task=40).collect()
-    positions = sorted(r.position for r in got)
-    assert positions == list(range(500))
-    by_pos = sorted(got, key=lambda r: r.position)
-    assert all(a.n >= b.n for a, b in zip(by_pos, by_pos[1:]))
-    exact = relational.with_position(df, "n", "key").orderBy("position").collect()
-    assert [r.key for r in exact] == [k for k, _ in sorted(rows, key=lambda kv: (-kv[1], kv[0]))]
+    got = relational.with_position(df.repartition(7), "n", "key").orderBy("position").collect()
+    assert [r.position for r in got] == list(range(500))
+    assert [r.key for r in got] == [k for k, _ in sorted(rows, key=lambda kv: (-kv[1], kv[0]))]
 
 
 def test_sorted_positions_puts_nulls_first(spark):

@@ -22,15 +22,17 @@ def dump(request, spark):
 def test_read_wiki_pages_marks_malformed_pages(spark, dump):
     folder, parsed = dump
     got = {r.page_offset: r for r in wiki.read_wiki_pages_query(spark, folder).collect()}
+    stored = {r.page_offset: r.page_xml for r in spark.read.parquet(f"{folder}/wiki_pages.parquet").collect()}
     assert len(got) == len(parsed)
     for off, p in parsed:
         row = got[off]
         if p is None:
-            assert row._corrupt_record is not None and row.title is None
+            assert row._corrupt_record == stored[off]
+            assert row.title is row.id is row.revision is None
         else:
             assert row._corrupt_record is None
-            assert (row.title, row.id, row.revision.id, row.revision.timestamp) == (
-                p["title"], p["id"], p["rev_id"], p["timestamp"])
+            assert (row.title, row.id, row.revision.id, row.revision.timestamp, row.revision.text) == (
+                p["title"], p["id"], p["rev_id"], p["timestamp"], p["text"])
 
 
 def test_wiki_infoboxes(spark, dump):
@@ -172,12 +174,31 @@ def test_read_dump_pages_from_an_export_file(spark, tmp_path):
     from corpuslog.sources import wiki as X
 
     elements = X.read_dump_pages(spark, str(tmp_path / "dump.xml"))
+    boxes = wiki.wiki_infoboxes(X.pages(elements)).collect()
+    assert [(r.page_id, r.title, r.infobox) for r in boxes] == [("1", "A & B", "{{Infobox x}}")]
     parsed = X.pages(elements, keep=()).collect()
     assert len(parsed) == 3
     good = sorted((r.title, r.id) for r in parsed if r._corrupt_record is None)
     assert good == [("A & B", "1"), ("Last", "3")]
 
 
+def test_a_page_malformed_in_its_text_has_no_fields(spark):
+    # Made-up pages: outer spaces belong to the text; the second breaks off inside its text.
+    rows = [
+        (1, " <page><title>A</title><id>1</id><revision><id>x1</id><text>  #REDIRECT [[B]] </text></revision></page>\n"),
+        (2, "<page><title>C</title><id>2</id><revision><id>5</id><text>a < b & c</text></revision></page>"),
+    ]
+    from corpuslog.sources import wiki as X
+
+    pages = X.pages(spark.createDataFrame(rows, "page_offset long, page_xml string"))
+    good, bad = sorted(pages.collect(), key=lambda r: r.page_offset)
+    assert good.revision.text == "  #REDIRECT [[B]] " and good._corrupt_record is None
+    assert (bad.title, bad.ns, bad.id, bad.revision, bad._corrupt_record) == (None, None, None, None, rows[1][1])
+    assert [(r.title, r.final_target) for r in wiki.redirect_targets(pages).collect()] == [("A", "B")]
+    plan = wiki.wiki_infoboxes(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml") + plan.count("xmltostructs") == 1
+
+
 def test_infobox_field_coverage(spark, dump):
     folder, parsed = dump
     keys_by_type, pages_by_type = {}, Counter()
