@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslog.llm.worker_cache import worker_cache
+from corpuslog.llm.worker_cache import release_memory, worker_cache
 from corpuslog.session import table_path
 
 UNDETERMINED = "und"
@@ -116,6 +116,7 @@ def fit(labelled: DataFrame, documents: int = DOCUMENTS, text_column: str = "tex
                 columns = [[lang.as_py()] * len(found), [k for k, _ in found], [g for _, g in found], list(found.values())]
                 types = [pa.string(), pa.int32(), pa.string(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "size", "entry", "times"])
+        release_memory()
 
     counts = sample.mapInArrow(count, "lang string, size int, entry string, times long")
     counts = counts.groupBy("lang", "size", "entry").agg(F.sum("times").alias("times"))
@@ -157,7 +158,7 @@ def identify(
                 part = batch.slice(first, 1000)
                 found, share = model.predict(part.column(1))
                 yield pa.RecordBatch.from_arrays([*part.columns[: 1 + with_text], pa.array(found), pa.array(share)], names)
-            pa.default_memory_pool().release_unused()
+        release_memory()
 
     texts = documents.select(id_column, text_column)
     schema = StructType(texts.schema.fields[: 1 + with_text]).add("lang_pred", "string").add("score", "double")

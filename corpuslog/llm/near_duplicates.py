@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.llm.joins import id_list
 from corpuslog.llm.shingles import mix, shingle_set
+from corpuslog.llm.worker_cache import release_memory
 from corpuslog.operators.graph import connected_components
 from corpuslog.session import materialize, table_path
 
@@ -103,6 +104,7 @@ def _sketched(texts: DataFrame, words: int, percent: int, with_sets: bool) -> Da
                     columns.append(_array_column(sets))
                     names.append("shingles")
                 yield pa.RecordBatch.from_arrays(columns, names)
+        release_memory(forget=True)
 
     schema = "id long, n long, digest binary, bands array<long>" + ", shingles array<long>" * with_sets
     return texts.mapInArrow(run, schema)
@@ -143,6 +145,7 @@ def _block_links(percent: int):
                 if _similar(shared, len(own), len(theirs), percent):
                     links.append((ids[x], ids[other]))
                     roots[roots == roots[other]] = roots[x]
+        release_memory()
         return pa.table(
             {"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())}
         )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpuslog.llm.word_tokens import tokenizer_text, worker_tokenizer
+from corpuslog.llm.worker_cache import release_memory
 from corpuslog.session import materialize, table_path
 
 END_ID = 1
@@ -60,6 +61,7 @@ def token_pieces(
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            release_memory()
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

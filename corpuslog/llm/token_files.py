@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.llm.word_tokens import tokenizer_text, worker_tokenizer
+from corpuslog.llm.worker_cache import release_memory
 from corpuslog.session import table_path, work_path
 
 END_ID = 1
@@ -157,6 +158,7 @@ def write_token_files(
                         number, held, docs, lengths, parts = number + 1, 0, [], [], []
         if docs:
             yield flush()
+        release_memory()
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")

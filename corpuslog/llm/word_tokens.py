@@ -7,7 +7,6 @@ distinct word is encoded once per worker instead of once per occurrence.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from pathlib import Path
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 from corpuslog.llm.worker_cache import worker_cache
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Words encoded in one call.
 _AT_ONCE = 256
 
@@ -38,10 +37,9 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        model = json.loads(definition)["model"]
-        suffix = model["end_of_word_suffix"]
+        suffix = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        self.ends[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -59,7 +57,6 @@ class WordTokenizer:
         self._learn(new)
         found = [self.known[word] for word in distinct]
         ids = _lists(found).take(codes.indices)
-        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.flatten())
 
     def _learn(self, words: list[str]) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 
 _held: dict[Hashable, object] = {}
@@ -20,3 +22,14 @@ def worker_cache(key: Hashable, make: Callable[[], T]) -> T:
         _held.clear()
         _held[key] = make()
     return _held[key]
+
+
+def release_memory(forget: bool = False) -> None:
+    """Give freed memory back to the machine; called at the end of a task, as the worker stays.
+
+    ``forget`` drops the held object too, where it is quickly made again.
+    """
+    if forget:
+        _held.clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
