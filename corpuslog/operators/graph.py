@@ -113,6 +113,33 @@ def pagerank(
         x = new.drop("_old")
 
 
+def personalized_pagerank(nodes: DataFrame, edges: DataFrame, restart: DataFrame, damping: float = 0.85, error: float = 1e-10) -> DataFrame:
+    """PageRank that restarts, and leaves nodes without out-links, only to the nodes of ``restart``.
+
+    ``nodes`` and ``restart`` have ``node``, ``edges`` distinct ``src`` and ``dst``.  Nodes that no path from
+    ``restart`` reaches have rank 0; if no restart node is a node, there are no rows.
+
+    The ranks are proportional to x = s + d * M s + (d * M)^2 s + ..., with s even over the restart nodes, so
+    only nodes reached so far take part in a step.  Terms shrink by d each step: what is missing from
+    the sum follows from what the last ``steps`` added, and the sum ends once that is below ``error``.
+    """
+    starts = _persist_round(restart.select("node").distinct().join(nodes.select("node").distinct(), "node", "left_semi"))
+    count, steps = starts.count(), 8
+    degree = edges.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("weight"))
+    links = _persist_round(edges.join(degree, "src").select("src", "dst", "weight").repartition("src"))
+    base = starts.select("node", F.lit(1.0 / max(count, 1)).alias("x"))
+    x, total, missing = base, 1.0, 1.0
+    while count and missing > error:
+        for _ in range(steps):
+            moved = links.join(x, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), (F.col("x") * F.col("weight")).alias("x"))
+            x = moved.unionByName(base).groupBy("node").agg(F.sum("x").alias("x"))
+        x = _persist_round(x)
+        before, total = total, x.agg(F.sum("x")).first()[0]
+        missing = (total - before) * damping**steps / (1 - damping**steps)
+    ranked = nodes.select("node").distinct().join(x, "node", "left")
+    return ranked.where(F.lit(count > 0)).select("node", F.coalesce(F.col("x") / total, F.lit(0.0)).alias("rank"))
+
+
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Resolve chains of pointers (key -> target) to their end, flagging cycles.
 

@@ -8,7 +8,7 @@ sharing an id are identical copies: jobs that say so drop them first with ``drop
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions.numbers import decimal_value
@@ -114,6 +114,28 @@ def pib_stats_by_class(rows: DataFrame) -> DataFrame:
     )
 
 
+def state_gdp_panel(rows: DataFrame) -> DataFrame:
+    """Per stored uf and ano: municipalities, total GDP, GDP per person, growth and share of the year's total.
+
+    Rows with a uf and with pib and valor above 0 take part; a row's people are 1000 * valor / pib.
+    Growth compares with the same uf in the year before, null if there is none or ano is no whole number.
+    """
+    valued = rows.dropDuplicates(["id"]).select(
+        "uf", "ano", decimal_value(F.col("pib")).alias("pib"), decimal_value(F.col("valor")).alias("valor")
+    ).where("uf is not null and pib > 0 and valor > 0")
+    totals = valued.groupBy("uf", "ano").agg(
+        F.count("*").alias("municipalities"), F.sum("valor").alias("gdp"), F.sum(1000 * F.col("valor") / F.col("pib")).alias("people")
+    )
+    number = decimal_value(F.col("ano"))
+    year = F.when(number == F.floor(number), number.cast("long"))
+    before = F.sum("gdp").over(Window.partitionBy("uf").orderBy("year").rangeBetween(-1, -1))
+    return totals.withColumn("year", year).select(
+        "uf", "ano", "municipalities", "gdp", (1000 * F.col("gdp") / F.col("people")).alias("gdp_per_capita"),
+        F.when(F.col("year").isNotNull(), F.col("gdp") / before - 1).alias("growth"),
+        (F.col("gdp") / F.sum("gdp").over(Window.partitionBy("ano"))).alias("share"),
+    )
+
+
 def pib_rank_within_state(rows: DataFrame) -> DataFrame:
     """Rank by pib within (uf, ano): 1 + rows with a strictly greater pib (ties share a rank).
 
@@ -186,6 +208,10 @@ def pib_stats_by_class_query(spark: SparkSession, folder: str) -> DataFrame:
     return pib_stats_by_class(_rows(spark, folder))
 
 
+def state_gdp_panel_query(spark: SparkSession, folder: str) -> DataFrame:
+    return state_gdp_panel(_rows(spark, folder))
+
+
 def pib_rank_within_state_query(spark: SparkSession, folder: str) -> DataFrame:
     return pib_rank_within_state(_rows(spark, folder))
 
@@ -259,6 +285,15 @@ SELECT classe, count(*) AS rows, count({_PIB}) AS numeric_rows, min({_PIB}) AS m
 FROM {_UNIQ} GROUP BY classe
 """
 
+STATE_GDP_PANEL_SQL = f"""
+WITH v AS (SELECT uf, ano, {_PIB} AS p, {_VALOR} AS g FROM {_UNIQ} WHERE uf IS NOT NULL),
+  t AS (SELECT uf, ano, TRY_CAST(ano AS BIGINT) AS year, count(*) AS municipalities, sum(g) AS gdp, sum(1000 * g / p) AS people
+        FROM v WHERE p > 0 AND g > 0 GROUP BY uf, ano)
+SELECT t.uf, t.ano, t.municipalities, t.gdp, 1000 * t.gdp / t.people AS gdp_per_capita, t.gdp / b.gdp - 1 AS growth,
+       t.gdp / sum(t.gdp) OVER (PARTITION BY t.ano) AS share
+FROM t LEFT JOIN t b ON b.uf = t.uf AND b.year = t.year - 1
+"""
+
 PIB_RANK_WITHIN_STATE_SQL = f"""
 WITH v AS (SELECT id, uf, ano, {_PIB} AS pib_value FROM {_UNIQ} WHERE {_PIB} IS NOT NULL)
 SELECT id, uf, ano, pib_value, CAST(rank() OVER (PARTITION BY uf, ano ORDER BY pib_value DESC) AS INTEGER) AS rank

@@ -55,22 +55,24 @@ def endpoint_counts(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_lines(parsed: DataFrame) -> DataFrame:
-    """Drop re-shipped copies (rows sharing a line_id are identical)."""
-    return parsed.dropDuplicates(["line_id"])
+    """Drop re-shipped copies: rows sharing a line_id are identical, so whole rows are compared by hash, without a sort."""
+    return parsed.distinct()
 
 
-def timed_records(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Distinct log lines with a parseable event time, with the requested attributes.
+def timed_records(lines: DataFrame, keys: tuple[str, ...], kept: str = "true") -> DataFrame:
+    """Distinct log lines with a parseable event time that meet the condition ``kept``.
 
-    Columns: line_id, the attributes, ``ts_text``, ``event_time``.
+    Columns: line_id, the attributes ``keys``, ``ts_text``, ``event_time``.  Lines that don't qualify are
+    left out before copies are dropped, so they are never shuffled; filters stop at the generator,
+    so each line is parsed once.
     """
     value = F.col("value")
     ts_text = E.timestamp_text(value)
-    parsed = R.spread(lines).select(
-        "line_id", *E.attributes(E.payload(value), keys), ts_text.alias("ts_text"),
-        E.event_time(ts_text).alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
-    return distinct_lines(parsed)
+    record = F.struct(
+        "line_id", *E.attributes(E.payload(value), keys), ts_text.alias("ts_text"), E.event_time(ts_text).alias("event_time")
+    )
+    parsed = R.spread(lines).select(F.inline(F.array(record)))
+    return distinct_lines(parsed.where(F.col("event_time").isNotNull() & F.expr(kept)))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
 
 def cid_time_span(lines: DataFrame) -> DataFrame:
     """Per unquoted cid (not null, not nil): records, first and last event time, span in seconds."""
-    recs = timed_records(lines, ("cid",)).where(F.col("cid").isNotNull() & (F.col("cid") != "nil"))
+    recs = timed_records(lines, ("cid",), "cid != 'nil'")
     agg = recs.groupBy(E.unquote(F.col("cid")).alias("cid")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("event_time").alias("first_ts"),
@@ -123,9 +125,26 @@ def cid_time_span(lines: DataFrame) -> DataFrame:
     return agg.withColumn("span_seconds", E.seconds_between(F.col("last_ts"), F.col("first_ts")))
 
 
+def cid_step_flow(lines: DataFrame) -> DataFrame:
+    """Which processing step (raw ``:log`` value) follows which within an unquoted cid.
+
+    A cid's lines are ordered by event time, then line_id; each but the last makes one transition to the
+    next.  Output per (from_step, to_step): transitions, distinct cids, mean gap in seconds.
+    """
+    recs = timed_records(lines, ("cid", "log"), "cid != 'nil' and log is not null")
+    events = recs.select(E.unquote(F.col("cid")).alias("cid"), "event_time", "line_id", F.col("log").alias("step"))
+    gap = E.seconds_between(F.col("next.event_time"), F.col("event_time"))
+    per_cid = Q.with_next(events, "cid", "event_time", "line_id", "step", "next").groupBy(
+        F.col("step").alias("from_step"), F.col("next.step").alias("to_step"), "cid"
+    ).agg(F.count("*").alias("n"), F.sum(gap).alias("gaps"))
+    return per_cid.groupBy("from_step", "to_step").agg(
+        F.sum("n").alias("transitions"), F.count("*").alias("cids"), (F.sum("gaps") / F.sum("n")).alias("mean_gap_seconds")
+    )
+
+
 def client_sessions(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each unquoted client-sub, split by gaps longer than ``gap_seconds``."""
-    recs = timed_records(lines, ("client-sub",)).where(F.col("client_sub").isNotNull())
+    recs = timed_records(lines, ("client-sub",), "client_sub is not null")
     events = recs.select(E.unquote(F.col("client_sub")).alias("client"), "event_time")
     out = Q.sessions(events, "client", "event_time", gap_seconds)
     return out.select("client", "session_start", "session_end", "lines")
@@ -155,7 +174,7 @@ def response_time_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def error_share_by_host(lines: DataFrame) -> DataFrame:
     """Per unquoted host and UTC day: responses, 5xx errors and their share."""
-    recs = timed_records(lines, ("status", "host")).where(F.col("status").isNotNull())
+    recs = timed_records(lines, ("status", "host"), "status is not null")
     agg = recs.groupBy(E.unquote(F.col("host")).alias("host"), E.event_day(F.col("ts_text")).alias("day")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("status").startswith("5"), 1)).alias("errors"),
@@ -190,16 +209,20 @@ def exception_traces(lines: DataFrame) -> DataFrame:
     newlines in line order.
     """
     value = F.col("value")
-    uniq = lines.dropDuplicates(["line_id"]).select("line_id", "file_name", "value")
     is_record = E.event_time(E.timestamp_text(value)).isNotNull() | E.timestamp_text(value).rlike(
         r"^\d{4}-\d{2}-\d{2}"
     )
     is_cont = value.rlike(r"^(\tat |\s+at |Caused by: |\.\.\. \d+ more$|[A-Za-z_$][\w$]*(\.[\w$]+)+(Exception|Error)\b)")
-    marked = uniq.withColumn("_rec", is_record).withColumn("_cont", ~is_record & is_cont)
-    owned = Q.attach_to_anchor(marked, "file_name", "line_id", "_rec", "_cont", anchor="record_id")
-    # One grouping per record: the record line and its trace lines meet in the same group (a group
-    # is one record plus its trace, so it stays small); records without a trace drop out.
-    groups = owned.where(F.col("record_id").isNotNull()).groupBy("file_name", "record_id").agg(
+    marked = lines.select("line_id", "file_name", is_record.alias("_rec"), (~is_record & is_cont).alias("_cont")).distinct()
+    owned = materialize(
+        Q.attach_to_anchor(marked, "file_name", "line_id", "_rec", "_cont", anchor="record_id")
+        .where(F.col("record_id").isNotNull())
+    )
+    # Few records have a trace: only their lines are fetched with text, and meet in one group per record.
+    traced = owned.where("_cont").select("file_name", "record_id").distinct()
+    wanted = owned.join(traced, ["file_name", "record_id"], "left_semi")
+    texts = lines.select("line_id", "value").join(wanted, "line_id").distinct()
+    groups = texts.groupBy("file_name", "record_id").agg(
         F.max(F.when(F.col("_rec"), F.col("value"))).alias("record"),
         F.count(F.when(F.col("_cont"), 1)).alias("trace_lines"),
         F.sort_array(F.collect_list(F.when(F.col("_cont"), F.struct("line_id", "value")))).alias("_frames"),
@@ -210,6 +233,34 @@ def exception_traces(lines: DataFrame) -> DataFrame:
     )
 
 
+DAILY_COLUMNS = "line_id long, event_day date, received_day date, cid string, method string, path string, status string, host string"
+
+
+def load_day(lines: DataFrame, day: int, table: str) -> None:
+    """Add the lines received on one UTC day (days since 1970) to the stored table at ``table``.
+
+    The table is partitioned by the day of the event and, below that, the day of receipt.  A day's load
+    appends the lines that the table doesn't have from that day, so loading it again adds nothing, late
+    lines join the earlier day they belong to, and no stored file is ever replaced.
+    """
+    start = lambda number: F.timestamp_seconds(F.lit(number * 86_400))
+    batch = lines.where((F.col("received_at") >= start(day)) & (F.col("received_at") < start(day + 1)))
+    parsed = distinct_lines(parse_logs(batch, ("line_id",), ("cid", "method", "path", "status", "host"))).select(
+        "line_id", E.event_day(F.col("timestamp")).alias("event_day"), F.date_from_unix_date(F.lit(day)).alias("received_day"),
+        "cid", "method", "path", "status", "host",
+    )
+    spark, parts = lines.sparkSession, ("event_day", "received_day")
+    spark.createDataFrame([], DAILY_COLUMNS).write.mode("ignore").partitionBy(*parts).parquet(table)
+    stored = daily_table(spark, table).where(F.col("received_day") == F.date_from_unix_date(F.lit(day))).select("line_id")
+    parsed.join(stored, "line_id", "left_anti").write.mode("append").partitionBy(*parts).parquet(table)
+
+
+def daily_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``load_day`` fills."""
+    names = [column.split()[0] for column in DAILY_COLUMNS.split(", ")]
+    return spark.read.schema(DAILY_COLUMNS).parquet(table).select(*names)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the tables of a data folder
 
@@ -332,6 +383,20 @@ def cid_time_span_query(spark: SparkSession, folder: str) -> DataFrame:
     return cid_time_span(_logs(spark, folder))
 
 
+def cid_step_flow_query(spark: SparkSession, folder: str) -> DataFrame:
+    return cid_step_flow(_logs(spark, folder))
+
+
+def log_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All log lines, loaded one receiving day at a time; the first day is loaded again at the end, which adds nothing."""
+    lines, table = _logs(spark, folder), work_path(spark, "daily-logs")
+    day = F.floor(F.unix_seconds("received_at") / 86_400).alias("day")
+    days = [row["day"] for row in lines.select(day).where("day is not null").distinct().orderBy("day").collect()]
+    for number in [*days, *days[:1]]:
+        load_day(lines, number, table)
+    return daily_table(spark, table)
+
+
 def client_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
     return client_sessions(_logs(spark, folder))
 
@@ -507,6 +572,24 @@ SELECT {_duck_unquote("cid")} AS cid, count(*) AS lines, min(event_time) AS firs
 FROM uniq WHERE event_time IS NOT NULL AND cid IS NOT NULL AND cid <> 'nil' GROUP BY 1
 """
 
+CID_STEP_FLOW_SQL = f"""
+WITH {_DUCK_PARSED},
+  e AS (SELECT {_duck_unquote("cid")} AS cid, log AS step, event_time, line_id FROM uniq
+        WHERE event_time IS NOT NULL AND cid <> 'nil' AND log IS NOT NULL),
+  n AS (SELECT cid, step, event_time, lead(step) OVER w AS to_step, lead(event_time) OVER w AS next_time
+        FROM e WINDOW w AS (PARTITION BY cid ORDER BY event_time, line_id))
+SELECT step AS from_step, to_step, count(*) AS transitions, count(DISTINCT cid) AS cids,
+       avg((epoch_us(next_time) - epoch_us(event_time)) / 1e6) AS mean_gap_seconds
+FROM n WHERE next_time IS NOT NULL GROUP BY step, to_step
+"""
+
+LOG_DAILY_LOAD_SQL = f"""
+WITH {_DUCK_PARSED}
+SELECT line_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_day, CAST(received_at AS DATE) AS received_day,
+       cid, method, path, status, host
+FROM uniq
+"""
+
 CLIENT_SESSIONS_SQL = f"""
 WITH {_DUCK_PARSED},
   e AS (SELECT {_duck_unquote("client_sub")} AS client, event_time FROM uniq

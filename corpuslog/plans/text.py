@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.functions import text as T
 from corpuslog.operators import relational as R
+from corpuslog.operators import sequences as Q
 from corpuslog.operators import sketches as K
 from corpuslog.session import materialize, work_path
 from corpuslog.sources import files as io
@@ -168,6 +169,29 @@ def top_words_by_work(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> D
     return ranked.where(F.col("rank") <= k).select("work_id", "rank", "word", "count")
 
 
+def speaker_shares(lines: DataFrame) -> DataFrame:
+    """Speeches, spoken lines and words of each speaker of each work, and the speaker's share of the work's words.
+
+    A speech runs from a speaker tag ('  FIRST LORD.') to the next tag or the end of the work; lines
+    before the first tag belong to nobody.  Words are runs without space, tab or carriage return.
+    """
+    name = F.regexp_extract("value", r"^  ([A-Z]+(?: [A-Z]+)*)\.\z", 1)
+    marked = R.spread(lines).select(
+        "work_id", "line_id", F.when(name != "", name).alias("speaker"),
+        F.when(name == "", F.regexp_count("value", F.lit(r"[^ \t\r]+"))).otherwise(0).alias("words"),
+    ).select("*", F.col("speaker").isNotNull().alias("_tag"), F.col("speaker").isNull().alias("_spoken"))
+    speeches = Q.attach_to_anchor(marked, "work_id", "line_id", "_tag", "_spoken", anchor="speech").where(
+        F.col("speech").isNotNull()
+    ).groupBy("work_id", "speech").agg(
+        F.max("speaker").alias("speaker"), F.count_if(F.col("words") > 0).alias("lines"), F.sum("words").alias("words")
+    )
+    speakers = speeches.groupBy("work_id", "speaker").agg(
+        F.count("*").alias("speeches"), F.sum("lines").alias("lines"), F.sum("words").alias("words")
+    )
+    share = F.try_divide(F.col("words"), F.sum("words").over(Window.partitionBy("work_id")))
+    return speakers.withColumn("word_share", share)
+
+
 def vocabulary_size(lines: DataFrame, stop_words: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct surviving words per work, plus one row (work_id null) for all works.
 
@@ -204,6 +228,10 @@ def _plays(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "play_lines"), read_table(spark, folder, "stop_words")
 
 
+def speaker_shares_query(spark: SparkSession, folder: str) -> DataFrame:
+    return speaker_shares(read_table(spark, folder, "play_lines"))
+
+
 def word_count_top_query(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most frequent words of all play lines."""
     return word_count(*_plays(spark, folder), k=100)
@@ -391,6 +419,17 @@ SELECT tf.work_id, tf.word, tf.tf, ln(d.n / df.df) AS idf, tf.tf * ln(d.n / df.d
 FROM tf JOIN df USING (word), d
 """
 
+SPEAKER_SHARES_SQL = r"""
+WITH l AS (SELECT work_id, line_id, value, regexp_matches(value, '^  [A-Z]+( [A-Z]+)*\.$') AS tag FROM play_lines),
+  s AS (SELECT *, sum(CAST(tag AS INTEGER)) OVER (PARTITION BY work_id ORDER BY line_id) AS speech,
+               CASE WHEN tag THEN 0 ELSE len(regexp_extract_all(value, '[^ \t\r]+')) END AS n FROM l),
+  p AS (SELECT work_id, speech, max(CASE WHEN tag THEN value[3:-2] END) AS speaker, count(*) FILTER (n > 0) AS lines, sum(n) AS words
+        FROM s WHERE speech > 0 GROUP BY work_id, speech),
+  t AS (SELECT work_id, speaker, count(*) AS speeches, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(words) AS BIGINT) AS words
+        FROM p GROUP BY work_id, speaker)
+SELECT *, words / nullif(sum(words) OVER (PARTITION BY work_id), 0) AS word_share FROM t
+"""
+
 TOP_WORDS_BY_WORK_SQL = f"""
 WITH {_DUCK_TERMS},
   counts AS (SELECT work_id, word, count(*) AS count FROM kept GROUP BY work_id, word),

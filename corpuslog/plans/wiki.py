@@ -114,6 +114,40 @@ def redirect_targets(pages: DataFrame) -> DataFrame:
     return resolved.select(F.col("key").alias("title"), F.col("final").alias("final_target"), "hops", "cyclic")
 
 
+def redirect_targets_current(pages: DataFrame) -> DataFrame:
+    """Every title whose current copy is a redirect, resolved through the current copies of other titles.
+
+    The current copy has the greatest whole-number revision id, then the greatest page_offset; copies
+    without such an id come last.  Cycles have neither a final target nor hops.
+    """
+    revision = F.col("revision.id")
+    number = F.when(revision.rlike(r"^\s*[0-9]{1,38}\s*\z"), F.regexp_replace(revision, r"\s", "").try_cast("decimal(38,0)"))
+    current = well_formed(pages).where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.max(F.struct(number.alias("number"), "page_offset", W.redirect_target(F.col("revision.text")).alias("target"))).alias("copy")
+    )
+    resolved = G.follow_pointers(materialize(current.select(F.col("title").alias("key"), "copy.target").where("target is not null")))
+    return resolved.select(
+        F.col("key").alias("title"), F.col("final").alias("final_target"), F.when(~F.col("cyclic"), F.col("hops")).alias("hops"), "cyclic"
+    )
+
+
+def wanted_pages(pages: DataFrame) -> DataFrame:
+    """Titles that no well-formed page has, with the number of articles (by title) that link to them.
+
+    Articles are namespace-0 pages that aren't redirects; links to categories don't count.
+    """
+    text = F.col("revision.text")
+    source = (F.col("ns") == "0") & W.redirect_target(text).isNull()
+    links = F.regexp_extract_all(text, F.lit(r"\[\[([^\[\]]*)\]\]"), 1)
+    stored = materialize(
+        well_formed(pages).where(F.col("title").isNotNull()).select("title", F.when(source, links).alias("links"))
+    )
+    target = W._ws_trim(F.regexp_extract("link", r"^[^|#]*", 0))
+    asked = stored.select("title", F.explode("links").alias("link")).select("title", target.alias("target")).distinct()
+    counts = asked.where((F.col("target") != "") & ~F.col("target").startswith("Category:")).groupBy("target").agg(F.count("*").alias("pages"))
+    return counts.join(stored.select(F.col("title").alias("target")), "target", "left_anti").select(F.col("target").alias("title"), "pages")
+
+
 def link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (distinct titles of well-formed, non-redirect namespace-0 pages) and distinct edges.
 
@@ -140,6 +174,13 @@ def link_pagerank(pages: DataFrame) -> DataFrame:
     return G.pagerank(nodes, edges).select(F.col("node").alias("title"), "rank")
 
 
+def link_pagerank_personalized(pages: DataFrame, topics: list[str]) -> DataFrame:
+    """PageRank of article pages that always restarts from the pages titled ``topics``, which ranks pages near them."""
+    nodes, edges = link_graph(pages)
+    restart = nodes.where(F.col("node").isin(topics))
+    return G.personalized_pagerank(nodes, edges, restart).select(F.col("node").alias("title"), "rank")
+
+
 def link_components(pages: DataFrame) -> DataFrame:
     """Connected groups of pages (links in either direction): title, component, size."""
     nodes, edges = link_graph(pages)
@@ -224,6 +265,19 @@ def redirect_targets_query(spark: SparkSession, folder: str) -> DataFrame:
     return redirect_targets(_pages(spark, folder))
 
 
+def redirect_targets_current_query(spark: SparkSession, folder: str) -> DataFrame:
+    return redirect_targets_current(X.pages(read_table(spark, folder, "wiki_revisions")))
+
+
+def wanted_pages_query(spark: SparkSession, folder: str) -> DataFrame:
+    return wanted_pages(_pages(spark, folder))
+
+
+def link_pagerank_personalized_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks seen from two of the hub pages."""
+    return link_pagerank_personalized(_pages(spark, folder), ["Central Lowlands", "Highland lakes"])
+
+
 def link_pagerank_query(spark: SparkSession, folder: str) -> DataFrame:
     return link_pagerank(_pages(spark, folder))
 

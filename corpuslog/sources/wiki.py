@@ -52,12 +52,12 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
 
     ``page_offset`` is unique and increases along a file; it is not a byte offset.
 
-    Records are cut at ``</page>``; the text before ``<page>`` (site info, the root element) is
+    Records are cut at ``</page>``; the text before the first ``<page>`` (site info, the root element) is
     dropped and the end tag restored.  This assumes ``</page>`` never occurs inside CDATA or a
     comment, which holds for MediaWiki exports.
     """
     raw = spark.read.option("lineSep", "</page>").text(path)
-    cut = F.substring_index(F.col("value"), "<page>", -1)
+    cut = F.substring("value", F.instr("value", "<page>"), F.length("value"))
     return raw.withColumn("page_offset", F.monotonically_increasing_id()).where(F.col("value").contains("<page>")).select(
-        "page_offset", F.concat(F.lit("<page>"), cut, F.lit("</page>")).alias("page_xml")
+        "page_offset", F.concat(cut, F.lit("</page>")).alias("page_xml")
     )

@@ -13,6 +13,7 @@ CASES = [
     ("class_top_ten", I.class_top_ten_query, I.CLASS_TOP_TEN_SQL),
     ("cast_columns", I.cast_columns_query, I.CAST_COLUMNS_SQL),
     ("pib_stats_by_class", I.pib_stats_by_class_query, I.PIB_STATS_BY_CLASS_SQL),
+    ("state_gdp_panel", I.state_gdp_panel_query, I.STATE_GDP_PANEL_SQL),
     ("pib_rank_within_state", I.pib_rank_within_state_query, I.PIB_RANK_WITHIN_STATE_SQL),
     ("indicator_dedup", I.indicator_dedup_query, I.INDICATOR_DEDUP_SQL),
     ("drop_columns", I.drop_columns_query, I.DROP_COLUMNS_SQL),

@@ -22,6 +22,8 @@ CASES = [
     ("log_level_counts", logs.log_level_counts_query, logs.LOG_LEVEL_COUNTS_SQL),
     ("hourly_log_counts", logs.hourly_log_counts_query, logs.HOURLY_LOG_COUNTS_SQL),
     ("cid_time_span", logs.cid_time_span_query, logs.CID_TIME_SPAN_SQL),
+    ("cid_step_flow", logs.cid_step_flow_query, logs.CID_STEP_FLOW_SQL),
+    ("log_daily_load", logs.log_daily_load_query, logs.LOG_DAILY_LOAD_SQL),
     ("client_sessions", logs.client_sessions_query, logs.CLIENT_SESSIONS_SQL),
     ("error_share_by_host", logs.error_share_by_host_query, logs.ERROR_SHARE_BY_HOST_SQL),
     ("late_arrivals", logs.late_arrivals_query, logs.LATE_ARRIVALS_SQL),

@@ -216,3 +216,61 @@ def test_infobox_field_coverage(spark, dump):
     want = {(t, k): (len(offs), pages_by_type[t]) for (t, k), offs in keys_by_type.items()}
     got = {(r.infobox_type, r.key): (r.pages, r.type_pages) for r in wiki.infobox_field_coverage_query(spark, folder).collect()}
     assert got == want
+
+
+def test_wanted_pages(spark, dump):
+    import re
+
+    folder, parsed = dump
+    titles = {p["title"] for _, p in parsed if p and p["title"] is not None}
+    asked = defaultdict(set)
+    for _, p in parsed:
+        if p and p["title"] is not None and p["ns"] == "0" and ref.redirect_target(p["text"]) is None:
+            for link in re.findall(r"\[\[([^\[\]]*)\]\]", p["text"] or ""):
+                target = re.split(r"[|#]", link)[0].strip()
+                if target and not target.startswith("Category:") and target not in titles:
+                    asked[target].add(p["title"])
+    got = {r.title: r.pages for r in wiki.wanted_pages_query(spark, folder).collect()}
+    assert got == {title: len(pages) for title, pages in asked.items()}
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_current_copies_decide_redirects(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    newest = {}
+    for row in spark.read.parquet(f"{folder}/wiki_revisions.parquet").collect():
+        p = ref.parse(row.page_xml)
+        if p and p["title"] is not None:
+            number = (p["rev_id"] or "").strip()
+            order = (int(number) if number.isdigit() else -1, row.page_offset)
+            newest[p["title"]] = max(newest.get(p["title"], ((-2, 0), None)), (order, ref.redirect_target(p["text"])), key=lambda x: x[0])
+    target = {title: t for title, (_, t) in newest.items() if t is not None}
+    want = {}
+    for title in target:
+        seen, at = [title], target[title]
+        while at in target and at not in seen:
+            seen.append(at)
+            at = target[at]
+        want[title] = (None, None, True) if at in seen else (at, len(seen), False)
+    got = {r.title: (r.final_target, r.hops, r.cyclic) for r in wiki.redirect_targets_current_query(spark, folder).collect()}
+    assert got == want and want
+
+
+def test_personalized_pagerank_solves_its_equation(spark):
+    from corpuslog.operators import graph
+
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "d"), ("e", "a"), ("a", "d"), ("f", "e")]  # d has no links
+    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "node string")
+    links = spark.createDataFrame(edges, "src string, dst string")
+    ranks = lambda *restart: {r.node: r["rank"] for r in graph.personalized_pagerank(
+        nodes, links, spark.createDataFrame([(n,) for n in restart], "node string")).collect()}
+    out = Counter(a for a, _ in edges)
+    want = dict.fromkeys("abcdef", 0.0) | {"a": 0.5, "c": 0.5}
+    for _ in range(400):
+        lost = sum(r for n, r in want.items() if n not in out)
+        want = {n: (0.15 + 0.85 * lost) * (n in "ac") / 2 + 0.85 * sum(want[a] / out[a] for a, b in edges if b == n) for n in want}
+    got = ranks("a", "c", "nowhere")
+    assert all(math.isclose(got[n], want[n], abs_tol=1e-9) for n in want) and got["e"] == got["f"] == 0
+    assert ranks("nowhere") == {}
+    even = {r.node: r["rank"] for r in graph.pagerank(nodes, links).collect()}
+    assert all(math.isclose(r, even[n], rel_tol=0.01) for n, r in ranks(*"abcdef").items())
