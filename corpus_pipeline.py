@@ -40,8 +40,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4096 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    """Tokenise the documents and pack them into sequences of 4096 tokens.
+
+    The executors still hold memory of the stages before, so the tokenizer keeps little.
+    """
+    return packing.pack_pieces(packing.token_pieces(docs, remembered_words=150_000, texts_at_once=250))
 
 
 STAGES = [

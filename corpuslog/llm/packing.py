@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslog.llm.word_tokens import tokenizer_text, worker_tokenizer
+from corpuslog.llm.word_tokens import REMEMBERED_WORDS, tokenizer_text, worker_tokenizer
 from corpuslog.llm.worker_cache import release_memory
 from corpuslog.session import materialize, table_path
 
@@ -37,19 +37,22 @@ def token_pieces(
     end_id: int = END_ID,
     id_column: str = "doc_id",
     text_column: str = "text",
+    remembered_words: int = REMEMBERED_WORDS,
+    texts_at_once: int = 1000,
 ) -> DataFrame:
     """Each text's token ids and the end id, cut into pieces of ``length`` where it is longer.
 
     Output, a row per piece: doc_id, ``piece`` from 0, ``start`` within the document, ``length`` and the
     CRC-32 of the ids as little-endian unsigned 32-bit numbers.  A null text counts as empty.
+    Fewer ``remembered_words`` and ``texts_at_once`` save a worker's memory and cost time.
     """
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = worker_tokenizer(definition.value), np.array([end_id], "<u4").tobytes()
+        words, end = worker_tokenizer(definition.value, remembered_words), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, texts_at_once):
+                part = batch.slice(first, texts_at_once)
                 lists = words.encode(part.column(1))
                 raw, offsets = lists.values.to_numpy().tobytes(), (lists.offsets.to_numpy().astype(np.int64) * 4).tolist()
                 rows = []

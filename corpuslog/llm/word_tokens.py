@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from corpuslog.llm.worker_cache import worker_cache
 
-#: Words whose ids a worker remembers before it starts afresh.
+#: Words whose ids a worker remembers; beyond, it forgets those that the last texts didn't have.
 REMEMBERED_WORDS = 600_000
 #: Words encoded in one call.
 _AT_ONCE = 256
@@ -35,7 +35,8 @@ def tokenizer_text(path: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts without added special tokens; names of special tokens in a text become their ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+        self.remembered_words = remembered_words
         self.tokenizer = Tokenizer.from_str(definition)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -51,9 +52,8 @@ class WordTokenizer:
         codes = words.flatten().dictionary_encode()
         distinct = codes.dictionary.to_pylist()
         new = [word for word in distinct if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = distinct
+        if len(self.known) + len(new) > self.remembered_words:
+            self.known = {"": b""} | {word: self.known[word] for word in distinct if word in self.known}
         self._learn(new)
         found = [self.known[word] for word in distinct]
         ids = _lists(found).take(codes.indices)
@@ -95,6 +95,11 @@ def _lists(raw: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(raw), "<u4")))
 
 
-def worker_tokenizer(definition: str) -> WordTokenizer:
-    """The worker's tokenizer for this definition, which keeps its known words from task to task."""
-    return worker_cache(("word tokenizer", hash(definition)), lambda: WordTokenizer(definition))
+def worker_tokenizer(definition: str, remembered_words: int = REMEMBERED_WORDS) -> WordTokenizer:
+    """The worker's tokenizer for this definition, which keeps its known words from task to task.
+
+    It encodes on one thread, as a task has one core.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    key = ("word tokenizer", hash(definition), remembered_words)
+    return worker_cache(key, lambda: WordTokenizer(definition, remembered_words))
