@@ -93,17 +93,19 @@ def hourly_counts_watermarked(
 ) -> StreamingQuery:
     """Hourly record counts per unquoted host by event time, each hour closed after ``lateness``.
 
-    Lines whose event time does not parse are skipped.  An hour's row is appended once the
+    Lines whose event time does not parse are skipped, and copies of a line count once.  An hour's row is appended once the
     watermark (latest event time seen minus ``lateness``) passes the hour's end; lines arriving for
     an hour already closed are dropped by the watermark.
     """
     value = F.col("value")
     timed = lines.select(
+        "line_id",
         E.event_time(E.timestamp_text(value)).alias("event_time"),
         E.unquote(E.attribute(E.payload(value), "host")).alias("host"),
     ).where(F.col("event_time").isNotNull())
     hourly = (
         timed.withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["line_id"])
         .groupBy(F.window("event_time", "1 hour"), "host")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("window.start").alias("hour"), "host", "count")

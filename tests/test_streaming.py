@@ -81,4 +81,6 @@ def test_hourly_watermark_closes_hours(spark, tmp_path):
     _feed(spark, tmp_path, _rounds(), lambda s: S.hourly_counts_watermarked(s, out, ck, "1 hour", {"availableNow": True}))
     got = spark.read.parquet(out)
     assert got.count() > 0
+    batch = logs.hourly_counts(spark.createDataFrame(sum(map(list, _rounds()), []), SCHEMA))
+    assert_same(got, batch.join(got.select("hour").distinct(), "hour", "left_semi").toPandas())
     assert got.agg(F.max("hour")).first()[0] < T0 + dt.timedelta(minutes=7 * 39)
