@@ -58,6 +58,19 @@ def test_secrets_are_found_in_place_and_redacted(spark, forest):
     assert [r.text for r in cleaned] == [text.replace(KEY, secrets.REPLACEMENT)] * 3
 
 
+def test_secrets_without_quotes_and_short_passwords(spark, forest):
+    # All credentials are made up for the test.
+    texts = {
+        f"export API_KEY={KEY}": KEY, f"see https://example.com/list?token={KEY}&page=2": KEY, f"AWS_SECRET_ACCESS_KEY_2={KEY}": KEY,
+        'password = "hunter-2024"': "hunter-2024", "DB_PASSWORD=Wexlor#81!": "Wexlor#81!", '{"clientSecret": "zufi-9931"}': "zufi-9931",
+        "password = 'maroskavi'": "maroskavi", f"Authorization: Bearer {KEY}": KEY, f"secret: {KEY}==": f"{KEY}==",
+        "password: forgotten yesterday": None, "token = request.headers": None, 'the key: understanding "people"': None, f"commit={KEY}": None,
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.value for r in secrets.scan(table, forest).where("secret").collect()}
+    assert {text: found.get(k) for k, text in enumerate(texts)} == texts
+
+
 def test_pipeline_stages_on_odd_rows(spark):
     prose = "the cat sat on the mat and looked at the dog that ran to the house"
     rows = [(1, prose, "en", "s", 1, "x", 1), (2, prose + " today", "en", "s", 1, "x", 1), (3, None, None, None, None, None, None), (4, "42", "en", "s", 1, "", 1),
