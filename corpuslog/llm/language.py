@@ -92,15 +92,15 @@ class LanguageModel:
 def fit(labelled: DataFrame, documents: int = DOCUMENTS, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit a model on about ``documents`` texts of each language, chosen by a hash of the text.
 
-    Rows with a null text or language are left out.  Only the commonest entries reach the caller.
+    Rows with a null text or language are left out, copies of a text count once, and a language whose texts
+    have no letters is not in the model.  Only the commonest entries reach the caller.
     """
     rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
+    sizes = {row["lang"]: row["texts"] for row in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
+    if not sizes:
         return LanguageModel([], [{}] * (LONGEST + 1), np.zeros((0, 0), np.float32))
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / max(1, n)))])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)).dropDuplicates(["lang", "text"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,20 +120,23 @@ def fit(labelled: DataFrame, documents: int = DOCUMENTS, text_column: str = "tex
 
     counts = sample.mapInArrow(count, "lang string, size int, entry string, times long")
     counts = counts.groupBy("lang", "size", "entry").agg(F.sum("times").alias("times"))
-    most = max(10, min(ENTRIES, MODEL_NUMBERS // len(languages) ** 2))
+    most = max(10, min(ENTRIES, MODEL_NUMBERS // len(sizes) ** 2))
     order = Window.partitionBy("lang", "size").orderBy(F.desc("times"), "entry")
     kept = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place").toArrow()
 
+    languages = sorted(set(kept["lang"].to_pylist()))
     places: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
     sizes_of: list[int] = []
-    columns = pc.index_in(kept["lang"], pa.array(languages)).to_numpy()
+    columns = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
     rows_of = np.empty(len(kept), int)
     for row, (size, entry) in enumerate(zip(kept["size"].to_pylist(), kept["entry"].to_pylist())):
         if entry not in places[size]:
             places[size][entry] = len(sizes_of)
             sizes_of.append(size)
         rows_of[row] = places[size][entry]
-    times, totals = np.full((len(sizes_of), len(languages)), 0.5), np.ones((LONGEST + 1, len(languages)))
+    # Every entry counts half a time more in every language, so the totals grow by half the number of entries.
+    times = np.full((len(sizes_of), len(languages)), 0.5)
+    totals = np.repeat([[0.5 * len(entries)] for entries in places], len(languages), axis=1)
     np.add.at(times, (rows_of, columns), kept["times"].to_numpy())
     np.add.at(totals, (kept["size"].to_numpy(), columns), kept["times"].to_numpy())
     return LanguageModel(languages, places, np.log(times / totals[sizes_of]).astype(np.float32))

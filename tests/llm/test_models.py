@@ -24,6 +24,23 @@ def test_language_of_held_out_documents(spark):
     assert right.count() >= 0.98 * held_out.count()
 
 
+def test_languages_with_little_text_take_no_other_documents(spark):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # Made up for the test: one language with three words, two without any.
+    little = spark.createDataFrame([(-1, "gorp blan tizz", "xa"), (-2, "42", "xb"), (-3, "", "xc")], "doc_id long, text string, lang string")
+    model = language.fit(documents.where("doc_id % 4 <> 2").unionByName(little))
+    assert not {"xb", "xc"} & set(model.languages) and "xa" in model.languages
+    held_out = documents.where("doc_id % 4 = 2")
+    right = language.identify(held_out, model).join(held_out, "doc_id").where("lang = lang_pred")
+    assert right.count() >= 0.98 * held_out.count()
+
+
+def test_language_with_many_copies_of_one_text(spark):
+    copies = spark.range(500).selectExpr("'le chat et le chien' AS text", "'fr' AS lang")
+    others = spark.range(500).selectExpr("concat('the dog and the cat ', id) AS text", "'en' AS lang")
+    assert language.fit(copies.unionByName(others), documents=20).languages == ["en", "fr"]
+
+
 def test_language_of_odd_texts(spark):
     labelled = [("the cat and the dog", "en"), ("le chat et le chien", "fr"), (None, "fr"), ("x", None)]
     model = language.fit(spark.createDataFrame(labelled, "text string, lang string"))
