@@ -11,9 +11,15 @@ from corpuslog.session import table_path, work_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: null texts and texts without a letter."""
+    """Drop documents whose language cannot be determined: null texts and texts without a letter.
+
+    Without any labelled text to learn languages from, all other documents stay as well.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
-    found = language.identify(docs.select(others, "text"), language.fit(docs), id_column="others", with_text=True)
+    found = language.identify(docs.select(others, "text"), model, id_column="others", with_text=True)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("others.*", "text").select(*docs.columns)
 
 

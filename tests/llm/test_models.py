@@ -102,3 +102,10 @@ def test_pipeline_stages_on_odd_rows(spark):
     assert docs.count() == 2 and kept[1] == prose and KEY not in kept[5]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {r.doc_id for r in packed} == {1, 5} and len({r.sequence_id for r in packed}) == 1
+
+
+def test_language_stage_without_labels(spark):
+    rows = [(1, "the cat", None, None, None, None, None), (2, None, None, None, None, None, None), (3, "42", None, None, None, None, None), (4, "漢字", None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for labelled in (docs, docs.withColumn("lang", F.when(F.col("doc_id") == 3, "en"))):
+        assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, labelled, "").collect()) == [1, 4]
