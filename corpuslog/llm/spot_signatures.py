@@ -3,6 +3,8 @@
 A spot is a common word such as *the* or *und*; its signature is the chain of the next content words.
 Running text is full of spots, while menus and lists have few, so the set of signatures follows
 what a page says rather than what surrounds it (Theobald, Siddharth and Paepcke, "SpotSigs", SIGIR 2008).
+Content words that no chain reaches, as in tables, code and other languages, are cut into pieces at
+words chosen by their hash, with a signature for each piece, so that the set covers the whole text.
 The fingerprint is that set; fingerprints are compared by Jaccard similarity, and sets whose sizes
 alone rule out the asked-for similarity are not compared element by element.
 """
@@ -27,6 +29,8 @@ SPOTS = (
     "con del el las los no por se su una y"
 )
 CHAIN = 2
+#: Average number of words in a piece of a stretch without spots.
+PIECE = 4
 
 _SPOT_HASHES = np.unique(hash_words(SPOTS.encode().split()))
 #: ASCII marks separate words.
@@ -48,10 +52,24 @@ def signatures(text: str) -> np.ndarray:
     following = np.concatenate([[0], np.cumsum(~is_spot)[is_spot]])  # the next content word of each spot
     spots = np.concatenate([[np.uint64(1)], hashes[is_spot]])[following < len(content)]
     following = following[following < len(content)]
+    rest = np.ones(len(content) + CHAIN, bool)
+    for link in range(CHAIN):
+        rest[following + link] = False
+    pieces = _pieces(content, np.flatnonzero(rest[: len(content)]))
     padded = np.concatenate([content, np.zeros(CHAIN - 1, np.uint64)])
     for link in range(CHAIN):
         spots = mix(spots + padded[following + link])
-    return np.unique(spots.astype(np.uint32))
+    return np.unique(np.concatenate([spots, pieces]).astype(np.uint32))
+
+
+def _pieces(content: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """A hash for each piece of the words at the places ``rest``; a piece ends where the places have a gap or a chosen word follows."""
+    if not len(rest):
+        return np.empty(0, np.uint64)
+    words = content[rest]
+    first = np.flatnonzero((np.diff(rest, prepend=-2) != 1) | (words % np.uint64(PIECE) == 0))
+    place = np.arange(len(rest)) - np.repeat(first, np.diff(first, append=len(rest)))
+    return mix(np.add.reduceat(mix(words + place.astype(np.uint64)), first))
 
 
 def fingerprint(found: np.ndarray) -> str:

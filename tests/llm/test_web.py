@@ -81,6 +81,17 @@ def test_search_finds_the_exact_best(spark, monkeypatch, block):
     assert not found
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    words = [f"cell{k}" for k in range(90)]
+    whole = spot_signatures.signatures(" ".join(words))
+    for place in (2, 45, 89):
+        changed = spot_signatures.signatures(" ".join([*words[:place], "other", *words[place + 1 :]]))
+        assert 0.5 < spot_signatures.likeness(whole, changed) < 1
+    assert spot_signatures.likeness(whole, spot_signatures.signatures(" ".join(words[:45] + words[:0:-1]))) < 0.8
+    thin = [spot_signatures.signatures("the " + " ".join(words[:40]) + end) for end in (" of one", " of one two three")]
+    assert spot_signatures.likeness(*thin) < 1
+
+
 def test_fingerprints_follow_the_text(spark):
     text = "The cat sat on the mat and the dog ran to the big house by the river with a friend"
     other = "Die Katze lag auf dem Dach und der Hund lief in das Haus"
