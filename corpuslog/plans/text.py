@@ -22,6 +22,7 @@ from corpuslog.functions import text as T
 from corpuslog.operators import relational as R
 from corpuslog.operators import sequences as Q
 from corpuslog.operators import sketches as K
+from corpuslog.operators.similarity import nearest_by_cosine
 from corpuslog.session import materialize, work_path
 from corpuslog.sources import files as io
 from corpuslog.sources.files import read_table
@@ -157,6 +158,17 @@ def tfidf_by_work(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def similar_works(lines: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` works closest to each work by the cosine of their TF-IDF weights: work_id, rank, other_work_id, similarity.
+
+    Words that all works share weigh nothing.  Only works with a similarity above 0 count, ties go to
+    the smaller id.
+    """
+    weights = tfidf_by_work(lines, stop_words).where(F.col("tfidf") > 0)
+    near = nearest_by_cosine(weights.select(F.col("work_id").alias("item"), F.col("word").alias("term"), F.col("tfidf").alias("weight")), k)
+    return near.select(F.col("item").alias("work_id"), "rank", F.col("other").alias("other_work_id"), "similarity")
+
+
 def top_words_by_work(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent surviving words of each work (term frequency rules), ranked 1..k.
 
@@ -271,6 +283,11 @@ def tfidf_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf_by_work(*_plays(spark, folder))
 
 
+def similar_works_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The five plays closest to each play in vocabulary."""
+    return similar_works(*_plays(spark, folder))
+
+
 def top_words_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of each work."""
     return top_words_by_work(*_plays(spark, folder), k=10)
@@ -419,6 +436,20 @@ SELECT tf.work_id, tf.word, tf.tf, ln(d.n / df.df) AS idf, tf.tf * ln(d.n / df.d
 FROM tf JOIN df USING (word), d
 """
 
+SIMILAR_WORKS_SQL = f"""
+WITH {_DUCK_TERMS},
+  counts AS (SELECT work_id, word, count(*) AS count FROM kept GROUP BY work_id, word),
+  tf AS (SELECT work_id, word, count / sum(count) OVER (PARTITION BY work_id) AS tf FROM counts),
+  df AS (SELECT word, ln((SELECT count(DISTINCT work_id) FROM counts) / count(*)) AS idf FROM counts GROUP BY word),
+  w AS (SELECT work_id, word, tf * idf AS weight FROM tf JOIN df USING (word) WHERE idf > 0),
+  unit AS (SELECT work_id, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY work_id)) AS weight FROM w),
+  pairs AS (SELECT a.work_id, b.work_id AS other_work_id, sum(a.weight * b.weight) AS similarity
+            FROM unit a JOIN unit b ON a.word = b.word AND a.work_id <> b.work_id GROUP BY ALL),
+  ranked AS (SELECT work_id, CAST(row_number() OVER (PARTITION BY work_id ORDER BY round(similarity, 12) DESC, other_work_id) AS INTEGER) AS rank,
+                    other_work_id, similarity FROM pairs WHERE similarity > 0)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
 SPEAKER_SHARES_SQL = r"""
 WITH l AS (SELECT work_id, line_id, value, regexp_matches(value, '^  [A-Z]+( [A-Z]+)*\.$') AS tag FROM play_lines),
   s AS (SELECT *, sum(CAST(tag AS INTEGER)) OVER (PARTITION BY work_id ORDER BY line_id) AS speech,

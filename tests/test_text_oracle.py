@@ -14,6 +14,7 @@ CASES = [
     ("term_frequency_ranking", text.term_frequency_ranking_query, text.TERM_FREQUENCY_RANKING_SQL),
     ("term_frequency_by_work", text.term_frequency_by_work_query, text.TERM_FREQUENCY_BY_WORK_SQL),
     ("tfidf_by_work", text.tfidf_by_work_query, text.TFIDF_BY_WORK_SQL),
+    ("similar_works", text.similar_works_query, text.SIMILAR_WORKS_SQL),
     ("speaker_shares", text.speaker_shares_query, text.SPEAKER_SHARES_SQL),
     ("top_words_by_work", text.top_words_by_work_query, text.TOP_WORDS_BY_WORK_SQL),
     ("normalize_text", text.normalize_text_query, text.NORMALIZE_TEXT_SQL),
