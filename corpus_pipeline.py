@@ -10,32 +10,48 @@ from corpuslog.llm.joins import id_list
 from corpuslog.session import table_path, work_path
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: null texts and texts without a letter.
-
-    Without any labelled text to learn languages from, all other documents stay as well.
+def keep_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None, least_score: float = 0.0
+) -> DataFrame:
+    """Keep documents in one of ``languages`` (all that the labels name, if None) and write the language found into ``lang``.
+
+    Null texts and texts without a letter have no language and go, as do those whose language is less
+    certain than ``least_score``.  Without any labelled text to learn languages from, all other documents
+    stay as they are.
     """
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
     found = language.identify(docs.select(others, "text"), model, id_column="others", with_text=True)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("others.*", "text").select(*docs.columns)
+    wanted = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least_score)
+    if languages is not None:
+        wanted = wanted & F.col("lang_pred").isin(languages)
+    columns = {"text": F.col("text"), "lang": F.col("lang_pred").alias("lang")}
+    return found.where(wanted).select(*[columns.get(name, F.col(f"others.`{name}`")) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
-    A row that is there several times is kept once; documents without an id are all kept.
+    Rows without an id, and rows that share one, are told apart by their texts: of equal rows one stays, and
+    different texts under one id count as different documents.
     """
-    copies = id_list(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    repeated = id_list(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    counted = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
+    rows, key = docs.select(F.struct("*").alias("row")), F.col("row.doc_id")
+    if shared := not counted.isEmpty():
+        repeated = id_list(counted.where("doc_id is not null").select(F.col("doc_id").alias("again")))
+        rows = rows.join(repeated, F.col("row.doc_id") == F.col("again"), "left")
+        by_text = F.xxhash64("row.doc_id", "row.text")
+        key = F.when(F.col("again").isNotNull() | F.col("row.doc_id").isNull(), by_text).otherwise(F.col("row.doc_id"))
+    rows = rows.select("row", key.alias("key"), F.col("row.text").alias("text"))
+    groups = near_duplicates.near_duplicates(rows, id_column="key")
+    copies = id_list(groups.where("not kept").select("key").distinct())
+    kept = rows.join(copies, "key", "left_anti")
+    if shared:
+        single = F.col("key").eqNullSafe(F.col("row.doc_id"))
+        kept = kept.where(single).unionByName(kept.where(~single).dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
