@@ -109,3 +109,20 @@ def test_language_stage_without_labels(spark):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     for labelled in (docs, docs.withColumn("lang", F.when(F.col("doc_id") == 3, "en"))):
         assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, labelled, "").collect()) == [1, 4]
+
+
+def test_language_stage_writes_and_selects_languages(spark):
+    english, german = "the cat sat on the mat and looked at the dog", "die Katze saß auf der Matte und sah den Hund an"
+    rows = [(n, text, lang, None, None, None, None) for n, (text, lang) in enumerate([(english, "en"), (german, "de"), (english + " again", None), (german + " heute", None), ("42", "en")])]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    stage = lambda **options: sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, "", **options).collect())
+    assert stage() == [(0, "en"), (1, "de"), (2, "en"), (3, "de")]
+    assert stage(languages=["de"]) == [(1, "de"), (3, "de")] and stage(least_score=1.1) == []
+
+
+def test_near_duplicate_stage_keeps_different_texts_under_one_id(spark):
+    text = lambda n: " ".join(f"word{n}x{i}" for i in range(40))
+    rows = [(1, text(1)), (1, text(2)), (1, text(2)), (2, text(1) + " more"), (3, text(3)), (None, text(4)), (None, text(4)), (None, text(5))]
+    docs = spark.createDataFrame([(*row, None, None, None, None, None) for row in rows], DOCUMENTS)
+    kept = [r.text.removesuffix(" more") for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == [text(n) for n in range(1, 6)]
