@@ -39,9 +39,13 @@ _PAGE = "<urn:x-page:%d>"
 
 def train_dictionary(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> bytes:
     """A compression dictionary from a bounded sample of pages; empty if they are too few or too short for one."""
-    html = F.substring(html_column, 1, DICTIONARY_PAGE_CHARACTERS)
-    sample = pages.where(F.length(html_column) > 0).select(html.alias("html"), F.xxhash64(id_column).alias("place"))
-    texts = [row.html.encode() for row in sample.orderBy("place", "html").limit(DICTIONARY_PAGES).collect()]
+    html = F.substring(html_column, 1, DICTIONARY_PAGE_CHARACTERS).alias("html")
+    place = F.xxhash64(id_column, html_column).alias("place")
+    placed = pages.where(F.length(html_column) > 0).select(place, html)
+    # First the places alone, so that no more than the sample's texts ever leave the executors.
+    chosen = [row.place for row in placed.select("place").orderBy("place").limit(DICTIONARY_PAGES).collect()]
+    sample = placed.where(F.col("place") <= chosen[-1]).groupBy("place").agg(F.min("html").alias("html")) if chosen else placed
+    texts = [row.html.encode() for row in sample.orderBy("place").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):

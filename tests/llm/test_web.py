@@ -102,3 +102,10 @@ def test_fingerprints_follow_the_text(spark):
     assert 0 < found[2].near_edited < 1 and found[2].near_next == 0
     assert (found[3].fingerprint, found[3].near_edited, found[3].near_next) == ("", 1, 0)
     assert found[4].near_edited == 1 and found[4].near_next == 0
+
+
+def test_dictionary_does_not_depend_on_partitions(spark):
+    rows = [(n % 900 if n % 7 else None, f"<html><body>{'page about number ' * 9}{n % 900}{n * n}</body></html>") for n in range(1800)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    dictionaries = {warc.train_dictionary(pages.repartition(parts)) for parts in (2, 64)}
+    assert len(dictionaries) == 1 and dictionaries != {b""} and warc.train_dictionary(pages.limit(0)) == b""
