@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # The four punctuation marks the text jobs treat specially, in the order they are listed.
 PUNCTUATION = (".", ",", ":", ";")
 
-# Largest stop list the per-line fold accepts; each entry costs one pass over every line.
-MAX_STOP_WORDS = 1_000
+# Longer stop lists are folded over an array, as the generated code would grow with every word.
+UNROLLED_WORDS = 200
 
 
 def punctuation_to_space(col: Column, marks: str = "".join(PUNCTUATION)) -> Column:
@@ -41,24 +41,21 @@ def normalize_text(col: Column, case: str = "lower", punctuation: str = "space")
 
 
 def stop_list(stop_words: DataFrame, word: str = "word", pos: str = "list_pos") -> list[str]:
-    """The stop list in list order, as a Python list to build the fold expression from.
-
-    The list is a small parameter table.  At most ``MAX_STOP_WORDS + 1`` rows are ever read, and
-    a longer list fails the job instead of growing the expression.
-    """
-    rows = stop_words.where(F.col(word).isNotNull()).orderBy(pos).select(word).limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list longer than {MAX_STOP_WORDS} words")
-    return [r[0] for r in rows]
+    """The stop list in list order, as a Python list; the table is a parameter of a job, not data."""
+    return [r[0] for r in stop_words.where(F.col(word).isNotNull()).orderBy(pos).select(word).collect()]
 
 
 def remove_padded_words(col: Column, words: list[str]) -> Column:
     """For each word in list order, replace every ' word ' (space on both sides) by one space.
 
     Replacement is case-sensitive and non-overlapping from left to right, so 'x the the y'
-    keeps one 'the', and words at the line edge or next to punctuation stay.  The fold is a chain
-    of ``replace`` calls on literals, compiled into the stage's generated code.
+    keeps one 'the', and words at the line edge or next to punctuation stay.  For a list of up to
+    ``UNROLLED_WORDS`` the fold is a chain of ``replace`` calls on literals, compiled into the stage's
+    generated code.
     """
+    if len(words) > UNROLLED_WORDS:
+        padded = F.split(F.lit("\0".join(f" {w} " for w in words)), "\0")
+        return F.aggregate(padded, col, lambda text, word: F.replace(text, word, F.lit(" ")))
     out = col
     for w in words:
         out = F.replace(out, F.lit(f" {w} "), F.lit(" "))

@@ -262,14 +262,15 @@ def line_frequency_top_query(spark: SparkSession, folder: str) -> DataFrame:
 RANKED_VOCABULARY_SCHEMA = "position long, word string, count long, frequency double"
 
 
-def term_frequency_ranking_query(spark: SparkSession, folder: str) -> DataFrame:
+def term_frequency_ranking_query(spark: SparkSession, folder: str, target: str | None = None, mode: str = "error") -> DataFrame:
     """The ranked vocabulary of all play lines, written as 10 headerless CSV files and read back.
 
-    The files go to a fresh folder of this run under the checkpoint folder.  Returning the stored
-    rows means the ranking is computed once, by the write.
+    ``target`` names the output folder, and ``mode="overwrite"`` lets this run replace what an earlier one
+    left there; without a name the files go to a fresh folder under the checkpoint folder.  Returning
+    the stored rows means the ranking is computed once, by the write.
     """
-    target = work_path(spark, "ranked-vocabulary")
-    io.write_csv(term_frequency(*_plays(spark, folder)), target, shards=10, mode="error")
+    target = target or work_path(spark, "ranked-vocabulary")
+    io.write_csv(term_frequency(*_plays(spark, folder)), target, shards=10, mode=mode)
     return io.read_csv_rows(spark, target, RANKED_VOCABULARY_SCHEMA)
 
 

@@ -32,18 +32,19 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return reader.text(path).select("value")
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = True) -> DataFrame:
     """A CSV file or folder with a header row, every column read as text.
 
     No type inference: cast on use (see ``functions.numbers``).  ``encoding`` must be a JVM
     charset name such as ``ISO-8859-1``.  Quoted fields may hold commas, quotes and newlines, and
-    spaces around values are kept.
+    spaces around values are kept.  A file whose fields may hold newlines can only be read from its
+    beginning, by one task; ``multi_line=False`` rules them out and lets many tasks share a large file.
     """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("encoding", encoding)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

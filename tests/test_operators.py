@@ -164,3 +164,21 @@ def test_infobox_extraction_needs_no_key_shuffle(spark, sf0001):
 
     plan = wiki.wiki_infoboxes_query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_partition_profile_adds_up(spark):
+    table = spark.range(1000).repartition(7)
+    sizes = {r.partition: r.rows for r in relational.partition_profile(table).collect()}
+    assert sizes == {n: len(part) for n, part in enumerate(table.rdd.glom().collect()) if part} and sum(sizes.values()) == 1000
+    assert relational.partition_profile(table.limit(0)).collect() == []
+
+
+def test_long_stop_lists_are_removed_like_short_ones(spark):
+    from corpuslog.functions.text import remove_padded_words
+
+    words = [f"w{n}" for n in range(3000)] + ["$1", "the", "  padded"]
+    text = " w1 w1 w2999  the $1 x w3000   padded the"
+    want = text
+    for word in words:
+        want = want.replace(f" {word} ", " ")
+    assert spark.createDataFrame([(text,)], "v string").select(remove_padded_words(F.col("v"), words)).first()[0] == want

@@ -8,18 +8,18 @@ from corpuslog.sources import files as io
 
 
 def test_from_values_keeps_repeats_nulls_and_empty_texts(spark):
-    df = io.from_values(spark, ["2018-01-01", "", None, "2018-01-01"])
-    assert df.columns == ["value"] and [r.value for r in df.collect()] == ["2018-01-01", "", None, "2018-01-01"]
+    df = io.from_values(spark, ["plum", "", None, "plum"])
+    assert df.columns == ["value"] and [r.value for r in df.collect()] == ["plum", "", None, "plum"]
     empty = io.from_values(spark, [])
     assert empty.columns == ["value"] and empty.count() == 0
 
 
 def test_union_all_appends_by_position(spark):
-    a = io.from_values(spark, ["2018-01-01"])
-    b = io.from_values(spark, ["2018-07-01", "2018-07-02"], name="other")
+    a = io.from_values(spark, ["b"])
+    b = io.from_values(spark, ["a", "b"], name="other")
     from corpuslog.operators.relational import union_all
 
-    assert [r.value for r in union_all(a, b).collect()] == ["2018-01-01", "2018-07-01", "2018-07-02"]
+    assert [r.value for r in union_all(a, b).collect()] == ["b", "a", "b"]
 
 
 def test_read_lines_drops_line_ends_only(spark, tmp_path):
@@ -47,3 +47,27 @@ def test_csv_keeps_spaces_quotes_and_empty_texts(spark, tmp_path):
     io.write_csv(df, target, shards=3)
     back = sorted(tuple(r) for r in io.read_csv_rows(spark, target, "n long, word string, x double").collect())
     assert back == sorted((n, None if w == "" else w, x) for n, w, x in rows)
+
+
+def test_large_csv_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "towns.csv"
+    path.write_text("name,n\n" + "".join(f"S\u00e3o {n},{n}\n" for n in range(20_000)), encoding="ISO-8859-1")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole, split = io.read_csv(spark, str(path)), io.read_csv(spark, str(path), multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+        assert sorted(whole.collect()) == sorted(split.collect()) and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_a_second_ranking_replaces_the_first(spark, sf0001, tmp_path):
+    from corpuslog.plans.text import term_frequency_ranking_query
+
+    target = str(tmp_path / "ranking")
+    first = term_frequency_ranking_query(spark, sf0001, target).collect()
+    with pytest.raises(Exception):
+        term_frequency_ranking_query(spark, sf0001, target)
+    again = term_frequency_ranking_query(spark, sf0001, target, mode="overwrite")
+    assert sorted(again.collect()) == sorted(first) and len(list((tmp_path / "ranking").glob("part-*.csv"))) == 10
