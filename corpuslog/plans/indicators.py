@@ -8,7 +8,7 @@ sharing an id are identical copies: jobs that say so drop them first with ``drop
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions.numbers import decimal_value
@@ -114,6 +114,30 @@ def pib_stats_by_class(rows: DataFrame) -> DataFrame:
     )
 
 
+def repaired_name(name: Column) -> Column:
+    """A name in upper case, after undoing UTF-8 text that was read as ISO-8859-1 ('SÃ£o' is 'São')."""
+    single_bytes = name.rlike(r"^[\x00-\xFF]*\z")
+    reread = F.when(single_bytes, F.try_validate_utf8(F.encode(name, "ISO-8859-1").cast("string")))
+    return F.upper(F.trim(F.coalesce(reread, name)))
+
+
+def municipality_growth(rows: DataFrame) -> DataFrame:
+    """Yearly growth of GDP per capita of each municipality between its first and last year with a positive number.
+
+    A municipality is a repaired name in a state.  Names that stand for several places, which shows by two
+    rows in one year, are left out, as are places with a single year.
+    """
+    kept = rows.select("id", "nome", "uf", "ano", "pib").distinct().where(F.col("uf").isNotNull() & F.col("ano").rlike(r"^[0-9]{4}\z"))
+    valued = kept.select(repaired_name(F.col("nome")).alias("nome"), "uf", F.col("ano").cast("int").alias("year"), decimal_value(F.col("pib")).alias("pib"))
+    yearly = valued.groupBy("nome", "uf", "year").agg(F.count("*").alias("rows"), F.max("pib").alias("pib"))
+    known = F.struct("year", "pib")
+    spans = yearly.groupBy("nome", "uf").agg(
+        F.max("rows").alias("rows"), F.min(F.when(F.col("pib") > 0, known)).alias("first"), F.max(F.when(F.col("pib") > 0, known)).alias("last")
+    ).where("rows = 1 and last.year > first.year")
+    growth = F.pow(F.col("last.pib") / F.col("first.pib"), 1 / (F.col("last.year") - F.col("first.year"))) - 1
+    return spans.select("nome", "uf", F.col("first.year").alias("first_year"), F.col("last.year").alias("last_year"), growth.alias("growth"))
+
+
 def state_gdp_panel(rows: DataFrame) -> DataFrame:
     """Per stored uf and ano: municipalities, total GDP, GDP per person, growth and share of the year's total.
 
@@ -208,6 +232,10 @@ def pib_stats_by_class_query(spark: SparkSession, folder: str) -> DataFrame:
     return pib_stats_by_class(_rows(spark, folder))
 
 
+def municipality_growth_query(spark: SparkSession, folder: str) -> DataFrame:
+    return municipality_growth(_rows(spark, folder))
+
+
 def state_gdp_panel_query(spark: SparkSession, folder: str) -> DataFrame:
     return state_gdp_panel(_rows(spark, folder))
 

@@ -17,6 +17,7 @@ from corpuslog.functions import edn as E
 from corpuslog.operators import relational as R
 from corpuslog.operators import sequences as Q
 from corpuslog.operators import sketches as K
+from corpuslog.operators.patterns import frequent_sequences
 from corpuslog.session import materialize, work_path
 from corpuslog.sources import files as io
 
@@ -125,14 +126,58 @@ def cid_time_span(lines: DataFrame) -> DataFrame:
     return agg.withColumn("span_seconds", E.seconds_between(F.col("last_ts"), F.col("first_ts")))
 
 
+def _steps(lines: DataFrame) -> DataFrame:
+    """The processing steps (raw ``:log`` values) of each unquoted cid: cid, event_time, line_id, step."""
+    recs = timed_records(lines, ("cid", "log"), "cid != 'nil' and log is not null")
+    return recs.select(E.unquote(F.col("cid")).alias("cid"), "event_time", "line_id", F.col("log").alias("step"))
+
+
+def frequent_step_sequences(lines: DataFrame, share: float = 0.1) -> DataFrame:
+    """Sequences of two or more steps that at least ``share`` of all cids go through: steps, cids, share.
+
+    A cid's steps are ordered by event time, then line_id; other steps may lie between those of a sequence.
+    """
+    events = materialize(_steps(lines))
+    found = frequent_sequences(events.select(F.col("cid").alias("key"), F.col("step").alias("item"), F.col("event_time").alias("time"), F.col("line_id").alias("tie")), share)
+    total = events.agg(F.countDistinct("cid")).scalar()
+    return found.select(F.col("items").alias("steps"), F.col("keys").alias("cids"), (F.col("keys") / total).alias("share"))
+
+
+def unusual_hours(lines: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Lines per endpoint and hour beside the usual number at that time of day, with unusual hours flagged.
+
+    An endpoint is the raw method and the path with every run of digits as '*'.  ``expected`` is the median
+    of the endpoint's lines at the same hour of all days with any line, ``spread`` the median distance from
+    it; an hour is unusual if it is more than ``factor`` times the greater of spread and 1 away.
+    Hours without lines count as 0 and have rows too.
+    """
+    recs = timed_records(lines, ("method", "path"), "path is not null")
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
+    endpoint = ["method", F.regexp_replace("path", "[0-9]+", "*").alias("path")]
+    counts = materialize(recs.groupBy(*endpoint, hour.alias("hour")).agg(F.count("*").alias("lines")))
+    days = counts.select(F.floor(F.col("hour") / 24).alias("day")).distinct().agg(F.collect_list("day")).scalar()
+    empty = counts.select("method", "path").distinct().withColumn("days", days).select("method", "path", F.explode("days").alias("day"))
+    hours = F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour")
+    # Adding zeros gives every hour a row without a join, and null methods stay a group.
+    full = counts.unionByName(empty.select("method", "path", hours, F.lit(0).cast("long").alias("lines")))
+    full = full.groupBy("method", "path", "hour").agg(F.sum("lines").alias("lines"))
+    same_time = Window.partitionBy("method", "path", F.col("hour") % 24)
+    usual = full.withColumn("expected", F.median("lines").over(same_time))
+    away = F.abs(F.col("lines") - F.col("expected"))
+    usual = usual.withColumn("spread", F.median(away).over(same_time))
+    return usual.select(
+        "method", "path", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "lines", "expected", "spread",
+        (away > factor * F.greatest("spread", F.lit(1.0))).alias("unusual"),
+    )
+
+
 def cid_step_flow(lines: DataFrame) -> DataFrame:
     """Which processing step (raw ``:log`` value) follows which within an unquoted cid.
 
     A cid's lines are ordered by event time, then line_id; each but the last makes one transition to the
     next.  Output per (from_step, to_step): transitions, distinct cids, mean gap in seconds.
     """
-    recs = timed_records(lines, ("cid", "log"), "cid != 'nil' and log is not null")
-    events = recs.select(E.unquote(F.col("cid")).alias("cid"), "event_time", "line_id", F.col("log").alias("step"))
+    events = _steps(lines)
     gap = E.seconds_between(F.col("next.event_time"), F.col("event_time"))
     per_cid = Q.with_next(events, "cid", "event_time", "line_id", "step", "next").groupBy(
         F.col("step").alias("from_step"), F.col("next.step").alias("to_step"), "cid"
@@ -198,41 +243,68 @@ def level_counts(lines: DataFrame) -> DataFrame:
     return R.count_by(lines.select(E.level_word(F.col("value")).alias("level")), "level")
 
 
-def exception_traces(lines: DataFrame) -> DataFrame:
-    """Stack traces re-attached to the log record they follow, one row per record with a trace.
+def _trace_texts(lines: DataFrame, order: str) -> DataFrame:
+    """The lines of every exception with their text: file_name, record_id, ``order``, value, ``is_record``.
 
-    In each file (ordered by line_id), a record line - one whose text starts with a parseable
-    timestamp - anchors the run of continuation lines right after it: '\\tat ...' frames,
-    'Caused by: ...', '... N more' and bare exception headers such as
-    'java.net.SocketTimeoutException: ...'.  Any other line ends the run.  Output: file_name,
-    line_id of the record, its value, level, the number of trace lines and the trace joined with
-    newlines in line order.
+    A record is a line that starts with a date.  The lines up to the next record of its file are its trace,
+    but for blank ones and lone closing braces; lines before the first record of a file belong to no
+    exception.  An exception is a record whose ``:log`` is ``:exception``, or one that stack frames follow.
     """
     value = F.col("value")
-    is_record = E.event_time(E.timestamp_text(value)).isNotNull() | E.timestamp_text(value).rlike(
-        r"^\d{4}-\d{2}-\d{2}"
-    )
-    is_cont = value.rlike(r"^(\tat |\s+at |Caused by: |\.\.\. \d+ more$|[A-Za-z_$][\w$]*(\.[\w$]+)+(Exception|Error)\b)")
-    marked = lines.select("line_id", "file_name", is_record.alias("_rec"), (~is_record & is_cont).alias("_cont")).distinct()
-    owned = materialize(
-        Q.attach_to_anchor(marked, "file_name", "line_id", "_rec", "_cont", anchor="record_id")
-        .where(F.col("record_id").isNotNull())
-    )
-    # Few records have a trace: only their lines are fetched with text, and meet in one group per record.
-    traced = owned.where("_cont").select("file_name", "record_id").distinct()
-    wanted = owned.join(traced, ["file_name", "record_id"], "left_semi")
-    texts = lines.select("line_id", "value").join(wanted, "line_id").distinct()
-    groups = texts.groupBy("file_name", "record_id").agg(
-        F.max(F.when(F.col("_rec"), F.col("value"))).alias("record"),
-        F.count(F.when(F.col("_cont"), 1)).alias("trace_lines"),
-        F.sort_array(F.collect_list(F.when(F.col("_cont"), F.struct("line_id", "value")))).alias("_frames"),
+    is_record, frame = value.rlike(r"^\d{4}-\d{2}-\d{2}[T ]"), value.rlike(r"^(\s+at |\s*\.\.\. \d+ more|Caused by:)")
+    exception = is_record & value.contains(":exception") & F.coalesce(E.attribute(E.payload(value), "log") == ":exception", F.lit(False))
+    marked = lines.select(
+        order, "file_name", is_record.alias("is_record"), (~is_record).alias("_follows"),
+        (exception | (~is_record & frame)).alias("_telling"), (~is_record & ~value.rlike(r"^[\s}]*\z")).alias("_trace"),
+    ).distinct()
+    owned = Q.attach_to_anchor(marked, "file_name", order, "is_record", "_follows", anchor="record_id")
+    owned = materialize(owned.where(F.col("record_id").isNotNull() & (F.col("is_record") | F.col("_trace"))))
+    # Few records are exceptions: only their lines are fetched with text.
+    exceptions = owned.where("_telling").select("file_name", "record_id").distinct()
+    wanted = owned.join(exceptions, ["file_name", "record_id"], "left_semi").select("file_name", "record_id", order, "is_record")
+    return lines.select(order, "value").join(wanted, order).distinct()
+
+
+def exception_traces(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """Stack traces re-attached to the log record they follow, one row per exception.
+
+    ``order`` names the column that numbers the lines of a file.  Output: file_name, record_id (the number of
+    the record), the record itself, its level, the number of trace lines, and the trace joined with
+    newlines, empty where an exception has none.  Which lines count is said in ``_trace_texts``.
+    """
+    traced = ~F.col("is_record")
+    groups = _trace_texts(lines, order).groupBy("file_name", "record_id").agg(
+        F.max(F.when(F.col("is_record"), F.col("value"))).alias("record"),
+        F.count_if(traced).alias("trace_lines"),
+        F.sort_array(F.collect_list(F.when(traced, F.struct(order, "value")))).alias("_frames"),
     )
-    return groups.where(F.col("trace_lines") > 0).select(
+    return groups.select(
         "file_name", "record_id", "record", E.record_level(F.col("record")).alias("level"), "trace_lines",
         F.array_join(F.transform("_frames", lambda s: s["value"]), "\n").alias("trace"),
     )
 
 
+def exception_causes(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """Exceptions by root cause: cause, exceptions, files, first_line_pos and share of all exceptions.
+
+    The cause is what the last 'Caused by:' line of a trace names, or else its first line unless that is a
+    stack frame, up to the first colon.  Exceptions without one share the cause null.
+    """
+    value, traced = F.col("value"), ~F.col("is_record")
+    ends = _trace_texts(lines, order).groupBy("file_name", "record_id").agg(
+        F.max_by(F.when(traced, value), F.when(traced & value.startswith("Caused by:"), F.col(order))).alias("last"),
+        F.min_by(F.when(traced, value), F.when(traced, F.col(order))).alias("first"),
+    )
+    first = F.when(~F.col("first").rlike(r"^\s*(at |\.\.\.)"), F.col("first"))
+    line = F.coalesce(F.substring("last", F.lit(len("Caused by:") + 1), F.char_length("last")), first)
+    cause = F.regexp_replace(F.substring_index(line, ":", 1), r"^\s+|\s+\z", "")
+    per_file = ends.groupBy(cause.alias("cause"), "file_name").agg(F.count("*").alias("n"), F.min("record_id").alias("least"))
+    counts = per_file.groupBy("cause").agg(
+        F.sum("n").alias("exceptions"), F.count("*").alias("files"), F.min("least").alias("first_line_pos")
+    )
+    return R.share_of_total(counts, "exceptions")
+
+
 DAILY_COLUMNS = "line_id long, event_day date, received_day date, cid string, method string, path string, status string, host string"
 
 
@@ -387,6 +459,15 @@ def cid_step_flow_query(spark: SparkSession, folder: str) -> DataFrame:
     return cid_step_flow(_logs(spark, folder))
 
 
+def frequent_step_sequences_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Step sequences that at least a tenth of all cids go through."""
+    return frequent_step_sequences(_logs(spark, folder), 0.1)
+
+
+def unusual_hours_query(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual_hours(_logs(spark, folder))
+
+
 def log_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """All log lines, loaded one receiving day at a time; the first day is loaded again at the end, which adds nothing."""
     lines, table = _logs(spark, folder), work_path(spark, "daily-logs")
@@ -418,7 +499,13 @@ def late_arrivals_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exception_traces_query(spark: SparkSession, folder: str) -> DataFrame:
-    return exception_traces(_logs(spark, folder))
+    """The exceptions of whole log files with their stack traces."""
+    return exception_traces(io.read_table(spark, folder, "service_log"), "line_pos")
+
+
+def exception_causes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What the exceptions of whole log files come from."""
+    return exception_causes(io.read_table(spark, folder, "service_log"), "line_pos")
 
 
 def cid_heavy_hitters_approx_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -583,6 +670,19 @@ SELECT step AS from_step, to_step, count(*) AS transitions, count(DISTINCT cid)
 FROM n WHERE next_time IS NOT NULL GROUP BY step, to_step
 """
 
+UNUSUAL_HOURS_SQL = f"""
+WITH {_DUCK_PARSED},
+  k AS (SELECT method, regexp_replace(path, '[0-9]+', '*', 'g') AS path, date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour
+        FROM uniq WHERE path IS NOT NULL AND event_time IS NOT NULL),
+  c AS (SELECT *, 1 AS n FROM k UNION ALL
+        SELECT e.method, e.path, d.day + to_hours(CAST(h AS BIGINT)), 0 FROM (SELECT DISTINCT method, path FROM k) e,
+               (SELECT DISTINCT date_trunc('day', hour) AS day FROM k) d, range(24) t(h)),
+  g AS (SELECT method, path, hour, CAST(sum(n) AS BIGINT) AS lines FROM c GROUP BY ALL),
+  m AS (SELECT *, median(lines) OVER (PARTITION BY method, path, hour(hour)) AS expected FROM g),
+  s AS (SELECT *, median(abs(lines - expected)) OVER (PARTITION BY method, path, hour(hour)) AS spread FROM m)
+SELECT *, abs(lines - expected) > 5 * greatest(spread, 1) AS unusual FROM s
+"""
+
 LOG_DAILY_LOAD_SQL = f"""
 WITH {_DUCK_PARSED}
 SELECT line_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_day, CAST(received_at AS DATE) AS received_day,
@@ -618,6 +718,20 @@ WITH {_DUCK_PARSED},
 SELECT file_name, count(*) AS late_lines, max(delay) AS max_delay_seconds FROM d WHERE delay > 3600 GROUP BY 1
 """
 
+EXCEPTION_CAUSES_SQL = r"""
+WITH l AS (SELECT line_pos, file_name, value, regexp_matches(value, '^\d{4}-\d{2}-\d{2}[T ]') AS rec FROM service_log),
+  o AS (SELECT *, max(CASE WHEN rec THEN line_pos END) OVER (PARTITION BY file_name ORDER BY line_pos) AS record FROM l),
+  e AS (SELECT line_pos AS record, file_name FROM l WHERE rec AND contains(value, '{:log :exception,')),
+  t AS (SELECT record, line_pos, value FROM o WHERE NOT rec AND NOT regexp_full_match(value, '[\s}]*')),
+  c AS (SELECT e.record, e.file_name, arg_max(value, t.line_pos) FILTER (starts_with(value, 'Caused by:')) AS last,
+               arg_min(value, t.line_pos) AS first FROM e LEFT JOIN t USING (record) GROUP BY ALL),
+  n AS (SELECT record, file_name, trim(split_part(CASE WHEN last IS NOT NULL THEN last[11:]
+               WHEN NOT regexp_matches(first, '^\s*(at |\.\.\.)') THEN first END, ':', 1)) AS cause FROM c)
+SELECT cause, count(*) AS exceptions, count(DISTINCT file_name) AS files, min(record) AS first_line_pos,
+       count(*) / (SELECT count(*) FROM n) AS share
+FROM n GROUP BY cause
+"""
+
 ROW_COUNT_SQL = "SELECT count(*) AS rows FROM log_lines"
 
 SHARE_OF_TOTAL_SQL = """

@@ -264,7 +264,7 @@ def test_exception_traces_attach_following_lines(spark):
         "Caused by: java.lang.IllegalStateException: closed",
         "... 12 more",
         "",
-        "\tat orphan.Frame(After.java:1)",
+        "\tat com.example.Frame.after(Blank.java:1)",
         "2026-10-01 00:00:05,000 WARN app - {:log :warning}",
         "\tat com.example.Other.run(Other.java:7)",
         "2026-10-01T00:00:09.000Z INFO app - {:log :in-request}",
@@ -273,7 +273,7 @@ def test_exception_traces_attach_following_lines(spark):
     df = spark.createDataFrame(rows, "line_id long, file_name string, value string")
     got = {r.record_id: (r.level, r.trace_lines, r.trace) for r in logs.exception_traces(df).collect()}
     assert got == {
-        0: ("ERROR", 4, "\n".join(values[1:5])),
+        0: ("ERROR", 5, "\n".join([*values[1:5], values[6]])),
         21: ("WARN", 1, values[8]),
     }
 
