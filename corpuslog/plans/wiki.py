@@ -9,11 +9,15 @@ with 'Template:'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions import wikitext as W
 from corpuslog.operators import graph as G
+from corpuslog.operators.diffs import ADDED, KEPT, REMOVED, piece_diff
 from corpuslog.session import materialize, work_path
 from corpuslog.sources import wiki as X
 from corpuslog.sources.files import read_parquet, read_table
@@ -205,8 +209,9 @@ def current_pages(pages: DataFrame) -> DataFrame:
         F.col("revision.id").alias("_rid"),
         F.col("revision.timestamp").alias("timestamp"),
         F.col("revision.text").alias("text"),
-    ).where(F.col("page_id").isNotNull() & F.col("_rid").rlike(r"^\s*[0-9]+\s*$"))
-    return cand.withColumn("revision_id", F.trim("_rid").cast("long")).drop("_rid")
+    ).where(F.col("page_id").isNotNull() & F.col("_rid").rlike(r"^\s*[0-9]+\s*\z"))
+    # An id too long for a whole number is none.
+    return cand.withColumn("revision_id", F.regexp_replace("_rid", r"\s", "").try_cast("long")).drop("_rid").where("revision_id is not null")
 
 
 def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -223,6 +228,47 @@ def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return best.select("page_id", "_best.title", "_best.revision_id", "_best.timestamp", "_best.text")
 
 
+def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(ids, text before, text) -> ids, counts and the difference of the texts by pieces between single spaces."""
+    step = pa.struct([("op", pa.string()), ("piece", pa.string())])
+    for batch in batches:
+        for row in range(batch.num_rows):
+            *ids, before, text = (column.slice(row, 1) for column in batch.columns)
+            ops, pieces = piece_diff(before[0].as_py().split(" "), text[0].as_py().split(" "))
+            diff = pa.StructArray.from_arrays([pa.array(ops, pa.string()), pa.array(pieces, pa.string())], fields=list(step))
+            counts = [pa.array([ops.count(op)], pa.int64()) for op in (KEPT, REMOVED, ADDED)]
+            yield pa.RecordBatch.from_arrays([*ids, *counts, pa.ListArray.from_arrays(pa.array([0, len(ops)], pa.int32()), diff)],
+                                             ["page_id", "revision_id", "previous_id", "kept", "removed", "added", "diff"])
+
+
+def revision_diffs(pages: DataFrame) -> DataFrame:
+    """What each revision of a page changed against the one before it, one row per revision but a page's first.
+
+    Revisions are ordered by id as whole numbers of any length; of copies of one revision, the last in the
+    export counts.  Texts are cut at single spaces.  Output: page_id, revision_id, previous_id, the number of
+    ``kept`` (as many as possible), ``removed`` and ``added`` pieces, and ``diff``, the pieces in order with '=',
+    '-' or '+'.
+
+    The order of revisions is worked out on ids alone; texts then join in pairs, so a page with very many
+    revisions is compared by many tasks.
+    """
+    digits = F.regexp_replace("revision.id", "^0+(?=.)", "")
+    stored = materialize(
+        well_formed(pages).where(F.col("id").isNotNull() & F.col("revision.id").rlike(r"^[0-9]+\z")).select(
+            F.col("id").alias("page_id"), F.struct(F.char_length(digits).alias("length"), digits.alias("digits")).alias("number"),
+            F.col("revision.id").alias("revision_id"), "page_offset", F.coalesce("revision.text", F.lit("")).alias("text"),
+        )
+    )
+    last = F.max(F.struct("page_offset", "revision_id")).alias("copy")
+    copies = stored.groupBy("page_id", "number").agg(last).select("page_id", "number", "copy.*")
+    before = lambda name: F.lag(name).over(Window.partitionBy("page_id").orderBy("number"))
+    pairs = copies.withColumns({"previous_id": before("revision_id"), "previous_offset": before("page_offset")}).where("previous_offset is not null")
+    texts = stored.select("page_offset", "text")
+    joined = pairs.join(texts, "page_offset").join(texts.toDF("previous_offset", "previous_text"), "previous_offset")
+    schema = "page_id string, revision_id string, previous_id string, kept long, removed long, added long, diff array<struct<op: string, piece: string>>"
+    return joined.select("page_id", "revision_id", "previous_id", "previous_text", "text").mapInArrow(_compare_pieces, schema)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the tables of a data folder
 
@@ -269,6 +315,10 @@ def redirect_targets_current_query(spark: SparkSession, folder: str) -> DataFram
     return redirect_targets_current(X.pages(read_table(spark, folder, "wiki_revisions")))
 
 
+def revision_diffs_query(spark: SparkSession, folder: str) -> DataFrame:
+    return revision_diffs(X.pages(read_table(spark, folder, "wiki_revisions")))
+
+
 def wanted_pages_query(spark: SparkSession, folder: str) -> DataFrame:
     return wanted_pages(_pages(spark, folder))
 
