@@ -23,6 +23,7 @@ from corpuslog.operators import relational as R
 from corpuslog.operators import sequences as Q
 from corpuslog.operators import sketches as K
 from corpuslog.operators.similarity import nearest_by_cosine
+from corpuslog.operators.topics import learn_topics
 from corpuslog.session import materialize, work_path
 from corpuslog.sources import files as io
 from corpuslog.sources.files import read_table
@@ -169,6 +170,12 @@ def similar_works(lines: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFr
     return near.select(F.col("item").alias("work_id"), "rank", F.col("other").alias("other_work_id"), "similarity")
 
 
+def play_topics(lines: DataFrame, stop_words: DataFrame, topics: int = 12) -> DataFrame:
+    """Topics of lines that keep to a subject: topic, word and weight for every surviving token (term frequency rules)."""
+    tokens = term_tokens(lines, stop_words, keep=("line_id",))
+    return learn_topics(tokens.select(F.col("line_id").alias("text"), "word"), topics)
+
+
 def top_words_by_work(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent surviving words of each work (term frequency rules), ranked 1..k.
 
@@ -284,6 +291,11 @@ def tfidf_by_work_query(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf_by_work(*_plays(spark, folder))
 
 
+def play_topics_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve topics of the short plays."""
+    return play_topics(read_table(spark, folder, "scene_lines"), read_table(spark, folder, "stop_words"))
+
+
 def similar_works_query(spark: SparkSession, folder: str) -> DataFrame:
     """The five plays closest to each play in vocabulary."""
     return similar_works(*_plays(spark, folder))
