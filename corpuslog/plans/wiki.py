@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions import wikitext as W
@@ -58,12 +58,21 @@ def wiki_infoboxes(pages: DataFrame) -> DataFrame:
 
 def infobox_fields(pages: DataFrame) -> DataFrame:
     """One row per key = value field of each article infobox, with the box type and field position."""
-    boxes = wiki_infoboxes(pages).select("page_offset", "page_id", W.infobox_parts(F.col("infobox")).alias("_parts"))
+    return _fields(_infobox_parts(pages))
+
+
+def _infobox_parts(pages: DataFrame) -> DataFrame:
+    """The pieces of each article infobox between its bars: the type, then the fields."""
+    return wiki_infoboxes(pages).select("page_offset", "page_id", W.infobox_parts(F.col("infobox")).alias("_parts"))
+
+
+def _type_of_parts() -> Column:
+    return W._ws_trim(F.regexp_replace(F.element_at("_parts", 1), r"^\s*Infobox", "")).alias("infobox_type")
+
+
+def _fields(boxes: DataFrame) -> DataFrame:
     typed = boxes.select(
-        "page_offset",
-        "page_id",
-        W._ws_trim(F.regexp_replace(F.element_at("_parts", 1), r"^\s*Infobox", "")).alias("infobox_type"),
-        F.posexplode(F.slice("_parts", 2, 2_147_483_647)).alias("_i", "_piece"),
+        "page_offset", "page_id", _type_of_parts(), F.posexplode(F.slice("_parts", 2, 2_147_483_647)).alias("_i", "_piece")
     )
     fields = typed.where(F.col("_piece").contains("="))
     return fields.select(
@@ -87,16 +96,12 @@ def infobox_field_coverage(pages: DataFrame) -> DataFrame:
     of the pages with that infobox type.
 
     A page element counts once per key however often the key repeats in its box.  Both counts are
-    aggregates over the field table (one row per field) and the box table, joined on the type.
+    aggregates over the stored pieces of the boxes, joined on the type, so pages are parsed once.
     """
-    fields = infobox_fields(pages).select("page_offset", "infobox_type", "key").distinct()
+    stored = materialize(_infobox_parts(pages))
+    fields = _fields(stored).select("page_offset", "infobox_type", "key").distinct()
     with_key = fields.groupBy("infobox_type", "key").agg(F.count(F.lit(1)).alias("pages"))
-    boxes = wiki_infoboxes(pages).select(
-        W._ws_trim(F.regexp_replace(F.element_at(W.infobox_parts(F.col("infobox")), 1), r"^\s*Infobox", "")).alias(
-            "infobox_type"
-        )
-    )
-    per_type = boxes.groupBy("infobox_type").agg(F.count(F.lit(1)).alias("type_pages"))
+    per_type = stored.select(_type_of_parts()).groupBy("infobox_type").agg(F.count(F.lit(1)).alias("type_pages"))
     return with_key.join(per_type, "infobox_type").select(
         "infobox_type", "key", "pages", "type_pages", (F.col("pages") / F.col("type_pages")).alias("share")
     )
@@ -114,7 +119,7 @@ def redirect_targets(pages: DataFrame) -> DataFrame:
     newest = redirects.groupBy("title").agg(
         F.max_by("target", F.struct(F.coalesce("_rev", F.lit(-1)), "page_offset")).alias("target")
     )
-    resolved = G.follow_pointers(newest.select(F.col("title").alias("key"), "target"))
+    resolved = G.follow_pointers(materialize(newest.select(F.col("title").alias("key"), "target")))
     return resolved.select(F.col("key").alias("title"), F.col("final").alias("final_target"), "hops", "cyclic")
 
 
