@@ -30,17 +30,17 @@ CID_REPORT_SCHEMA = "cid string, count long"
 
 
 def parse_logs(
-    lines: DataFrame, keep: tuple[str, ...] = (), keys: tuple[str, ...] = E.LOG_KEYS, whole_payload: bool = False
+    lines: DataFrame, keep: tuple[str, ...] = (), keys: tuple[str, ...] = E.LOG_KEYS, whole_payload: bool = False, filtered: bool = False
 ) -> DataFrame:
     """One row per input line: ``keep`` columns, one raw attribute per key, then ``timestamp``.
 
     Junk lines stay as rows with null attributes.  A pure projection: no shuffle.
-    ``whole_payload=True`` reads attributes from everything after the first ' -'.
+    ``whole_payload=True`` reads attributes from everything after the first ' -'.  ``filtered=True`` is for
+    callers that filter on attributes: filters stop at the generator, so no line is parsed a second time for them.
     """
     value = F.col("value")
-    return R.spread(lines).select(
-        *keep, *E.attributes(E.payload(value, whole_payload), keys), E.timestamp_text(value).alias("timestamp")
-    )
+    columns = [*keep, *E.attributes(E.payload(value, whole_payload), keys), E.timestamp_text(value).alias("timestamp")]
+    return R.spread(lines).select(*[F.inline(F.array(F.struct(*columns)))] if filtered else columns)
 
 
 def top_correlation_ids(parsed: DataFrame, k: int | None = 1000) -> DataFrame:
@@ -98,7 +98,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def status_by_endpoint(lines: DataFrame) -> DataFrame:
     """Responses per (method, path, status) with each status's share of its endpoint."""
-    parsed = parse_logs(lines, keep=("line_id",), keys=("path", "method", "status")).where(F.col("status").isNotNull())
+    parsed = parse_logs(lines, keep=("line_id",), keys=("path", "method", "status"), filtered=True).where(F.col("status").isNotNull())
     counts = R.count_by(distinct_lines(parsed), "method", "path", "status")
     # One row per (endpoint, status) after the aggregation, so each window partition is small.
     total = F.sum("count").over(Window.partitionBy("method", "path"))
@@ -197,7 +197,7 @@ def client_sessions(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def distinct_cids_per_host(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct unquoted cids (not null, not nil) per unquoted host."""
-    parsed = parse_logs(lines, keys=("cid", "host"))
+    parsed = parse_logs(lines, keys=("cid", "host"), filtered=True)
     kept = parsed.where(F.col("cid").isNotNull() & (F.col("cid") != "nil"))
     return kept.groupBy(E.unquote(F.col("host")).alias("host")).agg(
         K.distinct_estimate(E.unquote(F.col("cid")), rsd).cast("long").alias("est_cids")
@@ -206,7 +206,7 @@ def distinct_cids_per_host(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def response_time_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of ':duration-ms' of ':out-response' records per endpoint."""
-    parsed = parse_logs(lines, keep=("line_id",), keys=("log", "path", "method", "duration-ms"))
+    parsed = parse_logs(lines, keep=("line_id",), keys=("log", "path", "method", "duration-ms"), filtered=True)
     kept = distinct_lines(parsed.where((F.col("log") == ":out-response") & F.col("duration_ms").rlike(r"^[0-9]+\z")))
     dur = F.col("duration_ms").cast("double")
     agg = kept.groupBy("method", "path").agg(
