@@ -9,6 +9,7 @@ Sinks:
 
 * append-only results go to Spark's Parquet file sink, which commits each micro-batch
   exactly once through its ``_spark_metadata`` log;
+* lines without their copies are appended by day, each micro-batch leaving out what the table holds;
 * running aggregates (word or cid counts) keep their totals in the state store and write each
   micro-batch's changed rows, tagged with the batch id, into a change table.  Rows carry running
   totals, so a micro-batch replayed after a failure rewrites the same values and readers that keep
@@ -60,18 +61,25 @@ def log_extraction_stream(
     return _start(parse_logs(lines, keep=("line_id",)), output, checkpoint, trigger=trigger)
 
 
-def log_stream_dedup(
-    lines: DataFrame, output: str, checkpoint: str, delay: str = "1 hour", trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each line_id once, however many times it is re-shipped.
+def log_stream_dedup(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each line_id once, however many times it is re-shipped and however late.
 
-    Seen ids are kept in the state store for ``delay`` of receive time past the newest line seen;
-    the stream arrives in receive order and a re-shipped copy carries the original's receive time,
-    so a copy either meets its id in the state or is older than the watermark and dropped as well.
-    State stays bounded by the ids of one ``delay`` window.
+    The output is partitioned by ``received_day``.  A re-shipped copy carries the receive time of the original, so
+    each micro-batch leaves out the ids already stored for the days it holds; it reads no other days and
+    needs no state.  A micro-batch repeated after a failure leaves out what its first run stored.
     """
-    deduped = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
-    return _start(deduped, output, checkpoint, trigger=trigger)
+    rows = lines.withColumn("received_day", F.to_date("received_at"))
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").partitionBy("received_day").parquet(output)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        days = [row[0] for row in batch.select("received_day").distinct().collect()]
+        stored = batch.sparkSession.read.schema(rows.schema).parquet(output)
+        of_days = F.col("received_day").isin([day for day in days if day]) | (F.col("received_day").isNull() & F.lit(None in days))
+        new = batch.dropDuplicates(["line_id"]).join(stored.where(of_days).select("line_id"), "line_id", "left_anti")
+        new.select(*rows.columns).write.mode("append").partitionBy("received_day").parquet(output)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def top_cids_stream(lines: DataFrame, changes: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

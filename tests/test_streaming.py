@@ -47,6 +47,15 @@ def test_stream_dedup_survives_restart(spark, tmp_path):
     assert got.count() == 40 and got.select("line_id").distinct().count() == 40
 
 
+def test_stream_dedup_keeps_late_first_copies(spark, tmp_path):
+    """A first copy that arrives days behind newer lines stays, and its own late copy goes."""
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    rounds = [[_line(900), _line(0)], [_line(3), _line(0)], [_line(3), _line(900), _line(4), _line(4)]]
+    _feed(spark, tmp_path, rounds, lambda s: S.log_stream_dedup(s, out, ck, trigger={"availableNow": True}))
+    got = spark.read.parquet(out).drop("received_day")
+    assert_same(got, spark.createDataFrame([_line(i) for i in (0, 3, 4, 900)], SCHEMA).toPandas())
+
+
 def test_stream_extraction_keeps_every_row_once(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _feed(spark, tmp_path, _rounds(), lambda s: S.log_extraction_stream(s, out, ck, {"availableNow": True}))
