@@ -174,6 +174,34 @@ def _links_between_components(members: DataFrame, sets: DataFrame, components: D
     return asking.unionByName(asked).join(sets, "id").groupBy("key", "i", "j").applyInArrow(_block_links(percent), "src long, dst long")
 
 
+def linked_components(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of documents whose sets are at least ``percent`` % similar, among those that share a bucket.
+
+    ``members`` has a row for each bucket of a document: ``key``, ``band``, ``id``, ``n`` (size of its set) and
+    ``rows`` (size of the bucket).  ``candidates`` holds their ids, and ``sets`` for each of them ``bands`` and ``shingles``.
+    Output: id, component (its smallest id).
+    """
+    weight = members.groupBy("id").agg(F.sum("rows").alias("weight"))
+    centres = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", "id", "n")).alias("centre"))
+    pairs = (
+        members.join(centres, "key").where(F.col("id") != F.col("centre.id"))
+        .where(100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n"))
+        .select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct()
+    )
+    left = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
+    right = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    links = materialize(
+        pairs.join(left, "src").join(right, "dst")
+        .where(_similar(common, F.size("a"), F.size("b"), percent)).select("src", "dst")
+    )
+    components = materialize(connected_components(candidates, links, "id"))
+    more = materialize(_links_between_components(members.drop("rows"), sets.select("id", "bands", "shingles"), components, percent))
+    if not more.isEmpty():
+        components = connected_components(candidates, links.unionByName(more), "id")
+    return components
+
+
 def near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -192,27 +220,9 @@ def near_duplicates(
     spread = firsts.select("id", "n", F.posexplode("bands").alias("band", "key"))
     shared = spread.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     members = materialize(spread.join(shared, "key"))
-
-    weight = members.groupBy("id").agg(F.sum("rows").alias("weight"))
-    centres = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", "id", "n")).alias("centre"))
-    pairs = (
-        members.join(centres, "key").where(F.col("id") != F.col("centre.id"))
-        .where(100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n"))
-        .select(F.col("id").alias("src"), F.col("centre.id").alias("dst")).distinct()
-    )
     candidates = id_list(members.select("id").distinct())
     sets = materialize(_sketched(texts.join(candidates, "id", "left_semi"), words, percent, with_sets=True))
-    left = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    links = materialize(
-        pairs.join(left, "src").join(right, "dst")
-        .where(_similar(common, F.size("a"), F.size("b"), percent)).select("src", "dst")
-    )
-    components = materialize(connected_components(candidates, links, "id"))
-    more = materialize(_links_between_components(members.drop("rows"), sets.drop("digest", "n"), components, percent))
-    if not more.isEmpty():
-        components = connected_components(candidates, links.unionByName(more), "id")
+    components = linked_components(members, candidates, sets, percent)
 
     first = prints.select("digest", "id").join(copies.withColumnRenamed("id", "first"), "digest")
     first = first.where(F.col("id") != F.col("first")).select("digest", "first").distinct()

@@ -9,6 +9,7 @@ until one group is left.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -26,8 +27,8 @@ END_ID = 1
 LENGTH = 4096
 #: Pieces packed by one task at a time.
 GROUP_PIECES = 50_000
-#: After so many rounds everything stays where it is.
-ROUNDS = 12
+#: Pieces go on being repacked while a round settles at least this share of them.
+WORTHWHILE = 0.01
 
 
 def token_pieces(
@@ -137,18 +138,20 @@ def _pack_group(capacity: int, last: bool):
 def pack_pieces(pieces: DataFrame, capacity: int = LENGTH, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Pack rows with a ``length`` of 1 to ``capacity`` into as few sequences as best-fit decreasing finds.
 
-    Adds ``sequence_id`` (unique numbers) and ``offset`` (where the piece begins; no gaps).  Repeated rows
-    are separate pieces.
+    Adds ``sequence_id`` (unique numbers) and ``offset`` (where the piece begins; no gaps), in place of
+    columns that already have these names.  Repeated rows are separate pieces.
     """
-    waiting, packed, columns = materialize(pieces), [], pieces.columns
-    for number in range(ROUNDS):
+    pieces = pieces.drop("sequence_id", "offset")
+    waiting, packed, columns, before = materialize(pieces), [], pieces.columns, None
+    for number in itertools.count():
         count = waiting.count()
         groups = max(1, -(-count // group_pieces))
-        last = groups == 1 or number == ROUNDS - 1
+        last = groups == 1 or (before is not None and before - count < WORTHWHILE * before)
+        before = count
         dealt = waiting.withColumn("dealt", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(number)), F.lit(groups)))
         schema = StructType([*dealt.schema.fields]).add("place", "long").add("offset", "long").add("settled", "boolean")
         done = materialize(dealt.groupBy("dealt").applyInArrow(_pack_group(capacity, last), schema))
-        sequence = F.lit(number << 56) + F.shiftleft("dealt", 24) + F.col("place")
+        sequence = F.lit(number << 48) + F.shiftleft(F.col("dealt").cast("long"), 20) + F.col("place")
         packed.append(done.where("settled").select(*columns, sequence.alias("sequence_id"), "offset"))
         if last:
             break

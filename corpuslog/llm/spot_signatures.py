@@ -7,19 +7,27 @@ Content words that no chain reaches, as in tables, code and other languages, are
 words chosen by their hash, with a signature for each piece, so that the set covers the whole text.
 The fingerprint is that set; fingerprints are compared by Jaccard similarity, and sets whose sizes
 alone rule out the asked-for similarity are not compared element by element.
+
+Similar documents of a whole table are found through their rarest signatures: two sets that are similar
+enough share one of them.  Sets are parted by length, so only those of about the same length meet.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpuslog.llm.joins import id_list
+from corpuslog.llm.near_duplicates import linked_components
 from corpuslog.llm.shingles import hash_words, mix
+from corpuslog.session import materialize
 
 #: Common words of English, German, French and Spanish.
 SPOTS = (
@@ -94,13 +102,14 @@ def compare_texts(rows: DataFrame, text_column: str, other_columns: list[str]) -
 
     Adds ``fingerprint`` for ``text_column``, and for each other column ``<name>_fingerprint`` and
     ``near_<name>``, its likeness to the text from 0 to 1.  The text columns are left out of the result.
-    A null text counts as empty; two empty texts are alike.
+    A null text counts as empty; two empty texts are alike.  Columns that already have one of the added
+    names are replaced.
     """
     texts = [text_column, *other_columns]
-    kept = [field for field in rows.schema.fields if field.name not in texts]
     added = [("fingerprint", "string")]
     for name in other_columns:
         added += [(f"{name}_fingerprint", "string"), (f"near_{name}", "double")]
+    kept = [field for field in rows.schema.fields if field.name not in {*texts, *(name for name, _ in added)}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,3 +126,60 @@ def compare_texts(rows: DataFrame, text_column: str, other_columns: list[str]) -
     for name, kind in added:
         schema.add(name, kind)
     return rows.select(*texts, *(field.name for field in kept)).mapInArrow(run, schema)
+
+
+def _signature_sets(texts: DataFrame) -> DataFrame:
+    """(id, text) -> id, ``n`` and the sorted ``signatures`` of the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                sets = [signatures(text.as_py() or "").astype(np.int64) for text in part.column(1)]
+                columns = [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "signatures"])
+
+    return texts.mapInArrow(run, "id long, n long, signatures array<long>")
+
+
+def similar_documents(documents: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Group documents whose signature sets are at least ``percent`` % similar (Jaccard).
+
+    Output, a row per document: the id, ``n_signatures`` and ``component_id``, the smallest id it is linked with,
+    directly or through others, itself included.  Null and empty texts are linked with nothing, and rows
+    with a null id have a null component.  Texts under the same id belong to one group.  Other columns are not read.
+
+    A set of n signatures shares one of its n - ceil(n * percent / 100) + 1 rarest with every similar set, so only
+    documents that share one of those meet, and of these only sets of the same or the next class of length.
+    """
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    found = _signature_sets(texts).withColumn("digest", F.sha2(F.array_join("signatures", " ").cast("binary"), 256))
+    prints = materialize(found)
+    copies = prints.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    firsts = materialize(
+        prints.join(copies, "digest").where("id = first").dropDuplicates(["digest"])
+        .select("id", "n", "signatures", F.monotonically_increasing_id().alias("row"))
+    )
+    spread = firsts.select("row", "id", "n", F.explode("signatures").alias("signature"))
+    counts = spread.groupBy("signature").agg(F.count("*").alias("times"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("times", "signature")))
+    rare = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    rarest = spread.join(counts, "signature").groupBy("row", "id", "n").agg(by_rarity.alias("all"))
+    # Classes are a little wider than the greatest ratio of similar lengths, so rounding parts no similar sets.
+    width = max(1.001 * math.log(100 / percent), 0.001)
+    length = F.floor(F.log(F.col("n").cast("double")) / width)
+    met = rarest.select("id", "n", F.explode(F.slice("all", F.lit(1), rare)).alias("rare")).where("rare.times > 1")
+    met = met.select("id", "n", F.explode(F.array(length, length + 1)).alias("length"), "rare.signature")
+    met = met.select("id", "n", F.xxhash64("length", "signature").alias("key"), F.lit(0).alias("band")).distinct()
+    members = materialize(met.join(met.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "key"))
+    candidates = id_list(members.select("id").distinct())
+    sets = materialize(
+        firsts.join(candidates, "id", "left_semi").select("id", F.array().cast("array<long>").alias("bands"), F.col("signatures").alias("shingles"))
+    )
+    components = linked_components(members, candidates, sets, percent)
+    return (
+        prints.select("id", "n", "digest").join(copies, "digest", "left")
+        .join(components.select(F.col("id").alias("first"), "component"), "first", "left")
+        .select(F.col("id").alias(id_column), F.col("n").alias("n_signatures"),
+                F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
+    )

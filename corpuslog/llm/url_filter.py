@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from corpuslog.session import table_path
 
 ALLOW, BLOCK = "allow", "block"
-#: Rules up to this many characters in all are sent to every task; longer lists are joined.
-TRIE_CHARACTERS = 64_000_000
+#: Rules up to this many characters in all, about 60 MB as a trie, are sent to every task; longer lists are joined.
+TRIE_CHARACTERS = 1_000_000
 
 PAGE_RULES = (
     (ALLOW, "org/"),

@@ -105,3 +105,15 @@ def test_lower_bound_of_known_cases():
     assert packing.fewest_sequences(np.array([6, 6, 6]), 10) == 3
     assert packing.fewest_sequences(np.array([5, 5, 5]), 10) == 2
     assert packing.fewest_sequences(np.array([4, 4, 4, 4, 4]), 10) == 3
+
+
+def test_packing_replaces_columns_of_its_names_and_takes_no_rows(spark):
+    pieces = spark.range(900).selectExpr("id % 7 + 1 AS length", "'x' AS offset", "id AS sequence_id", "id AS doc_id")
+    rows = packing.pack_pieces(pieces, 16, group_pieces=100).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(900))
+    filled = {}
+    for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    assert max(filled.values()) <= 16
+    assert packing.pack_pieces(pieces.limit(0), 16).collect() == []
