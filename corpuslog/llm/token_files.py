@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.llm.word_tokens import tokenizer_text, worker_tokenizer
 from corpuslog.llm.worker_cache import release_memory
-from corpuslog.session import table_path, work_path
+from corpuslog.session import materialize, table_path, work_path
 
 END_ID = 1
 #: A segment is closed once it holds so many ids.
@@ -170,17 +170,9 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def segment_starts(spark: SparkSession, path: str) -> DataFrame:
-    """For each file its path and ``first``, the number of ids in all files before it."""
-    number = lambda place: F.conv(F.hex(F.substring("content", place, 8)), 16, 10).cast("long")
-    headers = _files(spark, path).select("path", number(9).alias("part"), number(17).alias("number"), number(33).alias("ids"))
-    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    return headers.where("ids > 0").select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files: ``path``, ``doc_id``, ``place`` of its first id in the file, ``n_tokens``, and
-    ``ids`` as little-endian unsigned 32-bit numbers."""
+    """Every document of the files: ``part`` and ``number``, which order the files, ``doc_id``, ``place`` of its first id
+    in the file, ``n_tokens``, and ``ids`` as little-endian unsigned 32-bit numbers."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +180,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 raw = memoryview(content.as_buffer())
                 if not len(raw):
                     continue
-                magic, _, _, count, total = struct.unpack_from(_HEADER, raw)
+                magic, order, number, count, total = struct.unpack_from(_HEADER, raw)
                 if magic != _MAGIC or bytes(raw[-len(_FILE_END) :]) != _FILE_END.encode():
                     raise ValueError(f"{file.as_py()} is not a whole token file")
                 at = struct.calcsize(_HEADER)
@@ -205,17 +197,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     bounds = np.concatenate([[0], (some - start) * 4]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([file.as_py()] * len(some)), pa.array(docs[own], mask=known[own] == 0),
+                            pa.array([order] * len(some)), pa.array([number] * len(some)), pa.array(docs[own], mask=known[own] == 0),
                             pa.array(some - lengths[own]), pa.array(lengths[own]),
                             pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(bounds), pa.py_buffer(raw_ids)]),
                         ],
-                        ["path", "doc_id", "place", "n_tokens", "ids"],
+                        ["part", "number", "doc_id", "place", "n_tokens", "ids"],
                     )
 
-    schema = "path string, doc_id long, place long, n_tokens long, ids binary"
+    schema = "part long, number long, doc_id long, place long, n_tokens long, ids binary"
     return _files(spark, path).mapInArrow(decode, schema)
 
 
+def with_starts(documents: DataFrame) -> DataFrame:
+    """Adds ``start``, the number of ids before each document in all files, to what ``read_token_files`` gives.
+
+    ``documents`` is read twice, so pass a stored table without the ids.
+    """
+    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = documents.groupBy("part", "number").agg(F.max(F.col("place") + F.col("n_tokens")).alias("size"))
+    firsts = sizes.select("part", "number", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    return documents.join(firsts, ["part", "number"]).withColumn("start", F.col("first") + F.col("place")).drop("first")
+
+
 def token_files_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and describe each document as read back.
 
@@ -224,7 +227,5 @@ def token_files_query(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = work_path(spark, "token-files")
     write_token_files(spark.read.parquet(table_path(folder, "documents")), path)
-    documents = read_token_files(spark, path).select("path", "doc_id", "place", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return documents.join(segment_starts(spark, path), "path").select(
-        "doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"
-    )
+    documents = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_starts(materialize(documents)).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -73,8 +73,8 @@ def test_token_files_hold_all_ids_in_order(spark, word_tokenizer, monkeypatch, t
     texts = random_texts(300)
     table = spark.createDataFrame([(1000 - k, text, "x") for k, text in enumerate(texts)], "doc_id long, text string, path string")
     token_files.write_token_files(table.repartition(5), str(tmp_path / "ids"))
-    starts = {r.path: r.first for r in token_files.segment_starts(spark, str(tmp_path / "ids")).collect()}
-    rows = {r.doc_id: (starts[r.path] + r.place, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}
+    documents = token_files.with_starts(token_files.read_token_files(spark, str(tmp_path / "ids")))
+    rows = {r.doc_id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in documents.collect()}
     start = 0
     for doc in sorted(rows):
         ids = [*word_ids(word_tokenizer, texts[1000 - doc]), token_files.END_ID]
