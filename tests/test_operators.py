@@ -182,3 +182,21 @@ def test_long_stop_lists_are_removed_like_short_ones(spark):
     for word in words:
         want = want.replace(f" {word} ", " ")
     assert spark.createDataFrame([(text,)], "v string").select(remove_padded_words(F.col("v"), words)).first()[0] == want
+
+
+def test_pagerank_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    from corpuslog.operators import graph
+
+    plans, store = [], graph._persist_round
+
+    def noted(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(graph, "_persist_round", noted)
+    nodes = spark.createDataFrame([(str(i),) for i in range(4)], "node string")
+    edges = spark.createDataFrame([("0", "1"), ("1", "2"), ("2", "0"), ("3", "0")], "src string, dst string")
+    ranks = {r.node: r["rank"] for r in graph.pagerank(nodes, edges, tol=0.5).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and min(ranks, key=ranks.get) == "3"
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans[2:])
