@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuslog.plans import logs
 from tests.oracle import assert_same, duck
@@ -48,6 +49,14 @@ def test_parse_with_line_id_matches_duckdb(spark, sf001):
     assert_same(logs.parse_logs(lines, keep=("line_id",)), duck(logs.LOG_EXTRACTION_WITH_ID_SQL, sf001))
 
 
+def test_each_attribute_is_searched_once(spark):
+    payloads = ['{:cid "a", :cid "b", :cid "c"', "{:cid ,:x 1}", "{:cids 1}", "{:cid}", "{:cid 1", "{:cid\n 2\n}", None]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "n int, edn string")
+    found = table.select("n", logs.E.attribute(F.col("edn"), "cid").alias("cid"))
+    assert [r.cid for r in found.orderBy("n").collect()] == ['"b"', "", None, None, None, " 2\n", None]
+    assert found._jdf.queryExecution().analyzed().toString().count("regexp_extract") == 1
+
+
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_traces_are_those_of_a_pass_over_the_files(spark, request, folder_fixture):
     table = spark.read.parquet(f"{request.getfixturevalue(folder_fixture)}/service_log.parquet")
