@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from corpuslog.session import materialize
 
+#: Events of a key up to which its history is searched whole.
+WHOLE_HISTORY = 1_000
+#: Items after a common beginning that one task searches; more are shared out by their next item.
+TASK_ITEMS = 1_000_000
+
 
 def _useful(longest: int):
     """Of the events of a group, those at which the first match of some sequence of up to ``longest`` items ends.
@@ -43,8 +48,9 @@ def frequent_sequences(events: DataFrame, share: float) -> DataFrame:
 
     No sequence is longer than the events of the keys that have it, which bounds the length by what a
     ``share`` of the keys reach.  From the history of a longer key only the events matter at which
-    a first match of such a sequence can end.  The others are left out, hour by hour and then over
-    the whole history, so that a key with a large part of all events is no larger than it needs to be.
+    a first match of such a sequence can end.  For keys with more than ``WHOLE_HISTORY`` events the others are left
+    out, hour by hour and then over the whole history, so that a key with a large part of all events is no larger
+    than it needs to be.  Shorter histories are cheaper to search whole than to reduce one by one.
     """
     stored = materialize(events.select("key", "item", "time", "tie"))
     sizes = materialize(stored.groupBy("key").agg(F.count("*").alias("events")))
@@ -52,13 +58,14 @@ def frequent_sequences(events: DataFrame, share: float) -> DataFrame:
     keys, longest = sizes.agg(F.count("*"), F.percentile_approx("events", 1 - 0.9 * share, 10_000)).first()
     if not keys:
         return events.sparkSession.createDataFrame([], "items array<string>, keys long")
-    short = stored.join(sizes.where(F.col("events") <= longest), "key", "left_semi")
-    long, schema = stored.join(sizes.where(F.col("events") > longest), "key", "left_semi"), stored.schema
+    whole = F.col("events") <= max(longest, WHOLE_HISTORY)
+    short = stored.join(sizes.where(whole), "key", "left_semi")
+    long, schema = stored.join(sizes.where(~whole), "key", "left_semi"), stored.schema
     for group in (["key", F.floor(F.unix_seconds("time") / 3600)], ["key"]):
         long = long.groupBy(*group).applyInArrow(_useful(longest), schema)
     ordered = F.sort_array(F.collect_list(F.struct("time", "tie", "item")))
     histories = short.unionByName(long).groupBy("key").agg(F.transform(ordered, lambda e: F.array(e["item"])).alias("sequence"))
     least = math.ceil(share * keys - 1e-9)
-    search = PrefixSpan(minSupport=(least - 0.5) / keys, maxPatternLength=2**31 - 1)
+    search = PrefixSpan(minSupport=(least - 0.5) / keys, maxPatternLength=2**31 - 1, maxLocalProjDBSize=TASK_ITEMS)
     found = search.findFrequentSequentialPatterns(materialize(histories.select("sequence")))
     return found.where(F.size("sequence") > 1).select(F.flatten("sequence").alias("items"), F.col("freq").alias("keys"))

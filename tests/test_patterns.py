@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from corpuslog.operators import patterns
 from corpuslog.operators.patterns import frequent_sequences
 from corpuslog.plans import indicators, logs
 
@@ -44,6 +45,18 @@ def test_sequences_of_made_up_histories(spark):
     assert frequent_sequences(events.limit(0), 0.1).collect() == []
 
 
+def test_only_very_long_histories_are_reduced(spark, monkeypatch):
+    def refuse(table):
+        raise AssertionError("an ordinary history was reduced")
+
+    monkeypatch.setattr(patterns, "_useful", lambda longest: refuse)
+    histories = {f"k{n}": ["a", "b"] for n in range(30)} | {"longer": ["a", "b", "a", "c"] * 50}
+    start = dt.datetime(2026, 10, 1)
+    rows = [(key, item, start, i) for key, items in histories.items() for i, item in enumerate(items)]
+    found = frequent_sequences(spark.createDataFrame(rows, "key string, item string, time timestamp, tie long"), 0.5).collect()
+    assert [(row["items"], row["keys"]) for row in found] == [(["a", "b"], 31)]
+
+
 @pytest.mark.parametrize("folder_fixture", ["sf0001", "odd"])
 def test_step_sequences_of_stored_logs(spark, request, folder_fixture):
     lines = spark.read.parquet(f"{request.getfixturevalue(folder_fixture)}/log_lines.parquet")
