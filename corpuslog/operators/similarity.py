@@ -70,9 +70,9 @@ def nearest_by_cosine(weights: DataFrame, k: int, block_weights: int = BLOCK_WEI
     entry = F.struct("place", "weight")
     lists = weights.join(terms, "term").groupBy("item").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, e: total + e["weight"] * e["weight"]))
-    vectors = materialize(lists.select("item", F.col("entries.place").alias("terms"), "entries", length.alias("length")).select(
-        "item", "terms", F.transform("entries", lambda e: e["weight"] / F.col("length")).alias("weights")
-    ))
+    # The list of one length binds it, so it is not computed again for every entry.
+    scaled = F.transform(F.array(length), lambda whole: F.transform("entries", lambda e: e["weight"] / whole))[0]
+    vectors = materialize(lists.select("item", F.col("entries.place").alias("terms"), scaled.alias("weights")))
     items, entries = vectors.agg(F.count("*"), F.sum(F.size("terms"))).first()
     per_block = max(1, (items * block_weights) // max(entries or 0, 1))
     heaviest = F.element_at("terms", F.array_position("weights", F.array_max("weights")).cast("int")).alias("heaviest")
